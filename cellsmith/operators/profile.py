@@ -115,7 +115,7 @@ def _numeric_stats(typed: DataFrame, type_name: str, cast: str,
         F.sum("n").cast("long").alias("n"),
         F.min("x").alias("min_value"), F.max("x").alias("max_value"),
         exact_sum.alias("_sum"))
-    first = first.withColumn("mean", (F.col("_sum") / F.col("n")).cast("double")).drop("_sum")
+    first = first.withColumn("mean", F.col("_sum").cast("double") / F.col("n")).drop("_sum")
     dev = (vals.join(first.select(*keys, "mean"), list(keys))
            .groupBy(*keys)
            .agg(F.sum(F.col("n") * F.pow(F.col("x").cast("double") - F.col("mean"), 2))
