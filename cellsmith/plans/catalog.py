@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cellsmith.functions.text import file_dataset
 from cellsmith.operators import profile as P
 from cellsmith.plans.corpus import Corpus, catalog_ids
+from cellsmith.session import scratch_path
 from cellsmith.sources.tables import read_table
 
 RUN_LOG_SCHEMA = "run_id bigint, dataset string, started_at timestamp_ntz, " \
@@ -86,7 +87,7 @@ class _Lines(Corpus):
         from cellsmith.sources.datasets import ParsedDatasets
         self.spark = spark
         self.lines = lines
-        self.parsed = ParsedDatasets(lines, **kw)
+        self.parsed = ParsedDatasets(lines, materialize_to=scratch_path(spark, "records"), **kw)
 
 
 def profile_pending(spark: SparkSession, catalog: DataFrame, lines: DataFrame,
@@ -222,7 +223,6 @@ def read_profile_documents(spark: SparkSession, path: str, schema) -> DataFrame:
 def profile_collection(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the profile documents per dataset, gather them into one
     collection and read it back with the written schema."""
-    from cellsmith.session import scratch_path
     docs = profile_document(spark, folder)
     out = out_dir or scratch_path(spark, "profiles")
     write_profile_documents(docs, out)

@@ -17,6 +17,7 @@ from cellsmith.functions.text import strip
 from cellsmith.operators import profile as P
 from cellsmith.sources.datasets import ParsedDatasets, unquoted_lines
 from cellsmith.sources.records import DEFAULT_CHUNK_LINES
+from cellsmith.session import scratch_path
 from cellsmith.sources.tables import read_table
 
 
@@ -31,7 +32,8 @@ class Corpus:
         if catalogued_only:
             lines = lines.join(catalog_ids(spark, folder), "dataset", "left_semi")
         self.lines = lines
-        self.parsed = ParsedDatasets(lines, chunk_lines)
+        self.parsed = ParsedDatasets(lines, chunk_lines,
+                                     materialize_to=scratch_path(spark, "records"))
 
     def value_counts(self) -> DataFrame:
         return P.value_counts(self.parsed.cells())

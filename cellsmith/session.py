@@ -25,6 +25,9 @@ def build_session(master: str | None = None, app_name: str = "cellsmith",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        # Keep one chunk of lines (see sources.records) in memory per window.
+        "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -19,16 +19,20 @@ class ParsedDatasets:
     """The records of a line table, parsed once and shared by the reports.
 
     ``records`` holds every record with its header fields attached;
-    ``headers`` one row per dataset.  ``persist`` keeps the parsed records
-    for reuse across several reports of the same run (lineage stays intact,
-    so a lost executor only recomputes its partitions).
+    ``headers`` one row per dataset.  With ``materialize_to`` (a folder in
+    shared storage) the records are written there once and read back, so
+    reports built on them do not repeat the parse.
     """
 
     def __init__(self, lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
-                 persist: bool = False):
+                 materialize_to: str | None = None):
         records = assemble_records(lines, chunk_lines)
-        if persist:
-            records = records.persist()
+        if materialize_to:
+            # Parse once: every report below reads the written records
+            # instead of repeating the line scan, and the short lineage
+            # survives the loss of executors.
+            records.write.mode("overwrite").parquet(materialize_to)
+            records = lines.sparkSession.read.parquet(materialize_to)
         self._all = records
         self.headers = (records.where(F.col("record_no") == 0)
                         .select("dataset", F.col("fields").alias("header"),

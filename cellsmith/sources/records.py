@@ -32,7 +32,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNK_LINES = 1 << 17
+# Lines per chunk.  A chunk is sorted and scanned by one task; Spark keeps a
+# window partition in memory up to spark.sql.windowExec.buffer.in.memory.threshold
+# rows, so the session raises that setting above this size.
+DEFAULT_CHUNK_LINES = 1 << 14
 
 # Building blocks of the quoting grammar (Java regular expressions).  The
 # quoted body is written as an unrolled loop so the matcher iterates once per
@@ -77,7 +80,7 @@ def line_states(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
     Returns ``dataset, chunk, line_no, line, starts_inside, record_no,
     first_line_no, ends_inside``: ``record_no`` is 0 for the header record
     and counts records from 1 after it; ``first_line_no`` is the line the
-    record starts on.  Repeated ``(dataset, line_no)`` rows are kept once.
+    record starts on.  ``(dataset, line_no)`` must identify a line.
     """
     base = (lines.select("dataset", "line_no", F.coalesce("line", F.lit("")).alias("line"))
             .withColumn("chunk", F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)).cast("long"))
@@ -92,27 +95,26 @@ def line_states(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
     w_before = w.rowsBetween(Window.unboundedPreceding, -1)
     w_upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    dedup = (base.withColumn("_prev", F.lag("line_no").over(w))
-             .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("line_no")))
-             .drop("_prev"))
-
+    # Three window passes over the same sorted chunk: running count of
+    # negating lines; the last constant line before each line (its value
+    # adjusted by the parity of negations up to it); then record starts and
+    # last record start under both chunk start states.
     is_not = ((F.col("f0") == 1) & (F.col("f1") == 0)).cast("int")
     is_const = F.col("f0") == F.col("f1")
-    scan = (dedup
-            .withColumn("_nots", F.sum(is_not).over(w_upto))
-            .withColumn("_v", F.when(is_const, F.col("f0").bitwiseXOR(_parity(F.col("_nots")))))
-            .withColumn("_last_v", F.last("_v", ignorenulls=True).over(w_before))
-            .withColumn("_nots_before", F.col("_nots") - is_not))
-    parity_before = _parity(F.col("_nots_before"))
+    scan = base.withColumn("_nots", F.sum(is_not).over(w_upto))
+    scan = scan.withColumn("_last_v", F.last(
+        F.when(is_const, F.col("f0").bitwiseXOR(_parity(F.col("_nots")))), ignorenulls=True
+    ).over(w_before))
+    parity_before = _parity(F.col("_nots") - is_not)
+    starts = {s: F.coalesce(F.col("_last_v"), F.lit(s)).bitwiseXOR(parity_before) for s in (0, 1)}
+    scan = scan.select("*", *[starts[s].alias(f"_in{s}") for s in (0, 1)])
+    running = []
     for s in (0, 1):
-        start = F.coalesce(F.col("_last_v"), F.lit(s)).bitwiseXOR(parity_before)
-        scan = scan.withColumn(f"_in{s}", start)
         is_start = (F.col(f"_in{s}") == 0).cast("int")
-        scan = (scan
-                .withColumn(f"_n{s}", F.sum(is_start).over(w_upto))
-                .withColumn(f"_l{s}", F.max(F.when(is_start == 1, F.col("line_no"))).over(w_upto))
-                .withColumn(f"_e{s}", F.when(F.col(f"_in{s}") == 0, F.col("f0")).otherwise(F.col("f1"))))
-    scan = scan.drop("_nots", "_v", "_last_v", "_nots_before")
+        running += [F.sum(is_start).over(w_upto).alias(f"_n{s}"),
+                    F.max(F.when(is_start == 1, F.col("line_no"))).over(w_upto).alias(f"_l{s}"),
+                    F.when(F.col(f"_in{s}") == 0, F.col("f0")).otherwise(F.col("f1")).alias(f"_e{s}")]
+    scan = scan.select("*", *running).drop("_nots", "_last_v")
 
     # Per-chunk summary under both hypotheses: its last line carries the
     # totals because the sums above run up to the current row.
