@@ -227,3 +227,30 @@ def profile_collection(spark: SparkSession, folder: str, out_dir: str | None = N
     out = out_dir or scratch_path(spark, "profiles")
     write_profile_documents(docs, out)
     return read_profile_documents(spark, out, docs.schema)
+
+
+# ------------------------------------------------------------ corpus job
+
+def run_profile_corpus(spark: SparkSession, folder: str, out_dir: str) -> None:
+    """Profile every catalogued dataset file and write the results.
+
+    ``out_dir/profiles``: the column profiles (Parquet, by dataset);
+    ``out_dir/problems``: ragged records excluded from the profiles;
+    ``out_dir/documents``: one nested JSON profile document per dataset;
+    ``out_dir/runs``: one run record per dataset with its outcome.
+    """
+    started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    corpus = Corpus(spark, folder, catalogued_only=True)
+    datasets = [r["dataset"] for r in corpus.parsed.headers.select("dataset").collect()]
+    status = SUCCEEDED
+    try:
+        corpus.profiles(5).write.mode("overwrite").partitionBy("dataset").parquet(f"{out_dir}/profiles")
+        corpus.parsed.ragged().write.mode("overwrite").parquet(f"{out_dir}/problems")
+        write_profile_documents(profile_documents(corpus), f"{out_dir}/documents")
+    except Exception:
+        status = "failed"
+        raise
+    finally:
+        finished = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        rows = [(i + 1, d, started, finished, status) for i, d in enumerate(sorted(datasets))]
+        spark.createDataFrame(rows, RUN_LOG_SCHEMA).write.mode("append").parquet(f"{out_dir}/runs")

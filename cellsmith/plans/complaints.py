@@ -146,3 +146,8 @@ def write_yearly_reports(report: DataFrame, out_dir: str) -> None:
      .option("header", True).option("encoding", "UTF-8")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(out_dir))
+
+
+def write_quarantine(spark: SparkSession, folder: str, out_dir: str) -> None:
+    """Write the quarantined requests to their own table."""
+    service_request_quarantine(spark, folder).write.mode("overwrite").parquet(out_dir)
