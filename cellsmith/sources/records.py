@@ -14,10 +14,12 @@ lines:
    the quote state at its start (outside or inside a quoted field) to the
    state at its end.  There are only four such maps: identity, negation and
    the two constants.
-2. Lines are split into chunks of at most ``chunk_lines`` consecutive line
-   numbers.  One window pass per chunk composes the maps of the lines before
-   each line, for both possible chunk start states, and counts record starts
-   under both.
+2. Lines are split into chunks of consecutive line numbers.  A file of
+   ``n`` lines gets chunks of ``max(chunk_lines, ceil(sqrt(n)))`` lines, so
+   both the chunks and the per-file chunk table stay near ``sqrt(n)`` rows
+   even for a file holding a large share of all lines.  Window passes per
+   chunk compose the maps of the lines before each line, for both possible
+   chunk start states, and count record starts under both.
 3. A small per-chunk table is scanned in file order to fix the real start
    state of every chunk and the number of records before it.
 4. Lines join their chunk row (both sides keyed by dataset and chunk, so no
@@ -32,10 +34,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lines per chunk.  A chunk is sorted and scanned by one task; Spark keeps a
-# window partition in memory up to spark.sql.windowExec.buffer.in.memory.threshold
-# rows, so the session raises that setting above this size.
-DEFAULT_CHUNK_LINES = 1 << 14
+from cellsmith.operators.joins import sized_broadcast
+
+# Smallest chunk, in lines.  A chunk is sorted and scanned by one task; Spark
+# keeps a window partition in memory up to
+# spark.sql.windowExec.buffer.in.memory.threshold rows (raised by
+# session.build_session) and spills beyond it.
+DEFAULT_CHUNK_LINES = 1 << 12
 
 # Building blocks of the quoting grammar (Java regular expressions).  The
 # quoted body is written as an unrolled loop so the matcher iterates once per
@@ -74,6 +79,16 @@ def decode_field(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(body, rest)).otherwise(field)
 
 
+def chunk_sizes(lines: DataFrame, min_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Chunk size per dataset: ``max(min_lines, ceil(sqrt(lines)))``.
+
+    One row per dataset; it is broadcast after a size check.
+    """
+    sizes = lines.groupBy("dataset").agg(
+        F.greatest(F.lit(min_lines), F.ceil(F.sqrt(F.count(F.lit(1))))).cast("long").alias("_size"))
+    return sized_broadcast(sizes)
+
+
 def line_states(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Resolve, for every line, the quote state at its start and its record.
 
@@ -83,7 +98,9 @@ def line_states(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
     record starts on.  ``(dataset, line_no)`` must identify a line.
     """
     base = (lines.select("dataset", "line_no", F.coalesce("line", F.lit("")).alias("line"))
-            .withColumn("chunk", F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)).cast("long"))
+            .join(chunk_sizes(lines, chunk_lines), "dataset")
+            .withColumn("chunk", F.floor((F.col("line_no") - 1) / F.col("_size")).cast("long"))
+            .drop("_size")
             .withColumn("f0", F.col("line").rlike(_OUT_TO_IN).cast("int"))
             .withColumn("f1", F.col("line").rlike(_IN_TO_IN).cast("int"))
             # Pin the layout to (dataset, chunk): an upstream partitioning by
