@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Small tables up to this many rows are shipped to every task; larger ones
-# take a shuffle join, where adaptive execution can still split skewed keys.
-BROADCAST_MAX_ROWS = 2_000_000
+# A small side is shipped to every task only within both bounds; beyond them
+# the table is left to a shuffle join, where adaptive execution can still
+# switch to a broadcast from measured sizes or split skewed keys.
+BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 128 << 20
 
 
-def sized_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast only if it holds at most ``max_rows`` rows.
+def sized_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                    max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``small`` for broadcast only if it holds at most ``max_rows`` rows
+    and about ``max_bytes`` bytes (measured as the length of each row's JSON).
 
-    The count runs one cheap job over the small side only; above the bound
-    the table is returned unchanged and Spark plans a shuffle join.
+    The check runs one job over the small side only, reading at most
+    ``max_rows + 1`` of its rows.
     """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    probe = small.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*small.columns)))), F.lit(0))
+        .alias("bytes")).first()
+    if probe["rows"] <= max_rows and probe["bytes"] <= max_bytes:
+        return F.broadcast(small)
+    return small

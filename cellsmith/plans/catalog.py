@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cellsmith.functions.text import file_dataset
 from cellsmith.operators import profile as P
+from cellsmith.operators.joins import sized_broadcast
 from cellsmith.plans.corpus import Corpus, catalog_ids
 from cellsmith.session import scratch_path
 from cellsmith.sources.tables import read_table
@@ -94,7 +95,7 @@ def profile_pending(spark: SparkSession, catalog: DataFrame, lines: DataFrame,
                     run_log: DataFrame) -> DataFrame:
     """Profiles (as in ``profile_corpus``) of the pending datasets only."""
     todo = pending(catalog, lines, run_log).select("dataset")
-    return _Lines(spark, lines.join(todo, "dataset", "left_semi")).profiles(5)
+    return _Lines(spark, lines.join(sized_broadcast(todo), "dataset", "left_semi")).profiles(5)
 
 
 def resume_profiling(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cellsmith.functions import rules
 from cellsmith.functions.text import strip
 from cellsmith.operators import profile as P
+from cellsmith.operators.joins import sized_broadcast
 from cellsmith.sources.datasets import ParsedDatasets, unquoted_lines
 from cellsmith.sources.records import DEFAULT_CHUNK_LINES
 from cellsmith.session import scratch_path
@@ -30,7 +31,7 @@ class Corpus:
         self.folder = folder
         lines = read_table(spark, folder, "source_lines")
         if catalogued_only:
-            lines = lines.join(catalog_ids(spark, folder), "dataset", "left_semi")
+            lines = lines.join(sized_broadcast(catalog_ids(spark, folder)), "dataset", "left_semi")
         self.lines = lines
         self.parsed = ParsedDatasets(lines, chunk_lines,
                                      materialize_to=scratch_path(spark, "records"))

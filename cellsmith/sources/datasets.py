@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellsmith.functions.text import strip
+from cellsmith.operators.joins import sized_broadcast
 from cellsmith.sources.records import DEFAULT_CHUNK_LINES, assemble_records
 
 
@@ -111,8 +112,10 @@ class ParsedDatasets:
 def unquoted_lines(lines: DataFrame) -> DataFrame:
     """Lines split on every tab with quotes kept; the header line and lines
     equal to it are dropped."""
-    header = (lines.where(F.col("line_no") == 1)
-              .select("dataset", F.col("line").alias("_header")))
+    # One header line per dataset, broadcast after a size check so the big
+    # side is never shuffled by the (skewed) dataset key.
+    header = sized_broadcast(lines.where(F.col("line_no") == 1)
+                             .select("dataset", F.col("line").alias("_header")))
     body = lines.where(F.col("line_no") > 1).join(header, "dataset", "left")
     line = F.coalesce(F.col("line"), F.lit(""))
     fields = F.split(line, "\t", -1)
