@@ -14,9 +14,15 @@ _EDGE_SPACE = "^" + WHITE_SPACE + "+|" + WHITE_SPACE + r"+\z"
 _INNER_SPACE = WHITE_SPACE + "+"
 
 
+# The same characters as a plain set, for ``btrim`` (no regular expression).
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                     "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip(col: Column) -> Column:
     """Remove leading and trailing white space, as Python's ``str.strip``."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(WHITE_SPACE_CHARS))
 
 
 def collapse_spaces(col: Column) -> Column:

@@ -88,7 +88,9 @@ class _Lines(Corpus):
         from cellsmith.sources.datasets import ParsedDatasets
         self.spark = spark
         self.lines = lines
+        self._key, self._ids = None, None
         self.parsed = ParsedDatasets(lines, materialize_to=scratch_path(spark, "records"), **kw)
+        self._all = self.parsed
 
 
 def profile_pending(spark: SparkSession, catalog: DataFrame, lines: DataFrame,

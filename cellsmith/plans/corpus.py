@@ -22,25 +22,79 @@ from cellsmith.session import scratch_path
 from cellsmith.sources.tables import read_table
 
 
+# Written intermediate tables of this session, by the input files they were
+# derived from, so several reports over the same delivered files parse them
+# and count their values once.  Delivered files are treated as immutable.
+_WRITTEN: dict[tuple, str] = {}
+
+
+def _reuse(spark: SparkSession, key: tuple, purpose: str, build) -> DataFrame:
+    path = _WRITTEN.get(key)
+    if path is not None:
+        try:
+            return spark.read.parquet(path)
+        except Exception:  # the scratch copy is gone; build it again
+            _WRITTEN.pop(key, None)
+    path = scratch_path(spark, purpose)
+    build().write.mode("overwrite").parquet(path)
+    _WRITTEN[key] = path
+    return spark.read.parquet(path)
+
+
+def _files_key(spark: SparkSession, lines: DataFrame, chunk_lines: int) -> tuple:
+    return (spark.sparkContext.applicationId, tuple(sorted(lines.inputFiles())), chunk_lines)
+
+
+def parsed_lines(spark: SparkSession, lines: DataFrame,
+                 chunk_lines: int = DEFAULT_CHUNK_LINES) -> ParsedDatasets:
+    """Parse a line table read from files, reusing this session's earlier
+    parse of the same files."""
+    from cellsmith.sources.records import assemble_records
+    key = ("records",) + _files_key(spark, lines, chunk_lines)
+    records = _reuse(spark, key, "records", lambda: assemble_records(lines, chunk_lines))
+    return ParsedDatasets(None, records=records)
+
+
 class Corpus:
-    """Parsed datasets of one folder with the derived tables most reports use."""
+    """Parsed datasets of one folder with the derived tables most reports use.
+
+    The parse and the typed value counts (one row per column and distinct
+    value, with its value type) are written once per session and shared by
+    all reports; statistics then scan the small typed table.  With
+    ``catalogued_only`` the reports cover only datasets listed in the
+    folder's catalog.
+    """
 
     def __init__(self, spark: SparkSession, folder: str,
                  chunk_lines: int = DEFAULT_CHUNK_LINES, catalogued_only: bool = False):
         self.spark = spark
         self.folder = folder
         lines = read_table(spark, folder, "source_lines")
+        self._key = _files_key(spark, lines, chunk_lines)
+        self._all = parsed_lines(spark, lines, chunk_lines)
+        self._ids = None
+        parsed = self._all
         if catalogued_only:
-            lines = lines.join(sized_broadcast(catalog_ids(spark, folder)), "dataset", "left_semi")
+            self._ids = sized_broadcast(catalog_ids(spark, folder))
+            lines = lines.join(self._ids, "dataset", "left_semi")
+            parsed = parsed.restrict(self._ids)
         self.lines = lines
-        self.parsed = ParsedDatasets(lines, chunk_lines,
-                                     materialize_to=scratch_path(spark, "records"))
+        self.parsed = parsed
 
-    def value_counts(self) -> DataFrame:
-        return P.value_counts(self.parsed.cells())
+    def _restricted(self, df: DataFrame) -> DataFrame:
+        return df if self._ids is None else df.join(self._ids, "dataset", "left_semi")
 
     def typed_counts(self) -> DataFrame:
-        return P.with_value_type(self.value_counts())
+        if self._key is None:
+            return P.with_value_type(P.value_counts(self.parsed.cells()))
+        key = ("typed",) + self._key
+        all_parsed = self._all
+        typed = _reuse(self.spark, key, "typed-counts",
+                       lambda: P.with_value_type(P.value_counts(all_parsed.cells())))
+        return self._restricted(typed)
+
+    def value_counts(self) -> DataFrame:
+        return self.typed_counts().select("dataset", "position", "value", "n")
 
     def n_records(self) -> DataFrame:
         return self.parsed.record_counts().select("dataset", "n_records")

@@ -25,15 +25,16 @@ class ParsedDatasets:
     reports built on them do not repeat the parse.
     """
 
-    def __init__(self, lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
-                 materialize_to: str | None = None):
-        records = assemble_records(lines, chunk_lines)
-        if materialize_to:
-            # Parse once: every report below reads the written records
-            # instead of repeating the line scan, and the short lineage
-            # survives the loss of executors.
-            records.write.mode("overwrite").parquet(materialize_to)
-            records = lines.sparkSession.read.parquet(materialize_to)
+    def __init__(self, lines: DataFrame | None, chunk_lines: int = DEFAULT_CHUNK_LINES,
+                 materialize_to: str | None = None, records: DataFrame | None = None):
+        if records is None:
+            records = assemble_records(lines, chunk_lines)
+            if materialize_to:
+                # Parse once: every report below reads the written records
+                # instead of repeating the line scan, and the short lineage
+                # survives the loss of executors.
+                records.write.mode("overwrite").parquet(materialize_to)
+                records = lines.sparkSession.read.parquet(materialize_to)
         self._all = records
         self.headers = (records.where(F.col("record_no") == 0)
                         .select("dataset", F.col("fields").alias("header"),
@@ -47,6 +48,10 @@ class ParsedDatasets:
     def all_records(self) -> DataFrame:
         return self._all
 
+    def restrict(self, datasets: DataFrame) -> "ParsedDatasets":
+        """The same parse limited to ``datasets`` (a ``dataset`` column)."""
+        return ParsedDatasets(None, records=self._all.join(datasets, "dataset", "left_semi"))
+
     def quoted_records(self) -> DataFrame:
         """Records after the header, header copies dropped, ragged ones kept."""
         return (self.records.where(~F.col("is_header_copy"))
