@@ -54,7 +54,7 @@ def approx_numeric_quantiles(spark: SparkSession, folder: str, accuracy: int = 1
 def approx_complaint_top3_by_zip(spark: SparkSession, folder: str,
                                  epsilon: float = 0.004) -> DataFrame:
     """Top three complaint types per (year, ZIP) from Misra-Gries summaries."""
-    r = Q.ranked_requests(current_requests(spark, folder))
+    r = Q.ranked_requests(current_requests(spark, folder, ["created_date", "complaint_type", "incident_zip"]))
     zips = Q.zip_domain(spark)
     kept = (r.where(Q.in_years(F.col("year")))
             .join(F.broadcast(zips), r["incident_zip"] == zips["zip"])

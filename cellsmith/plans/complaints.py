@@ -20,8 +20,20 @@ def by_count():
     return [F.desc("n"), F.asc("complaint_type")]
 
 
-def current_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.latest_copies(read_table(spark, folder, "service_requests"))
+def current_requests(spark: SparkSession, folder: str,
+                     columns: list[str] | None = None) -> DataFrame:
+    """Latest copy of every request, keeping ``columns`` (all by default).
+
+    Copies sharing key and arrival time are identical, so choosing the latest
+    copy over only the needed columns gives the same rows; naming them lets
+    the scan skip the wide text columns a report never reads.
+    """
+    feed = read_table(spark, folder, "service_requests")
+    if columns is not None:
+        keep = ["unique_key", "received_at"] + [c for c in columns
+                                                 if c not in ("unique_key", "received_at")]
+        feed = feed.select(*keep)
+    return Q.latest_copies(feed)
 
 
 def service_request_current(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,8 +41,11 @@ def service_request_current(spark: SparkSession, folder: str) -> DataFrame:
     return current_requests(spark, folder)
 
 
+RANKING_COLUMNS = ["created_date", "borough", "complaint_type", "incident_zip"]
+
+
 def _with_year(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.ranked_requests(current_requests(spark, folder))
+    return Q.ranked_requests(current_requests(spark, folder, RANKING_COLUMNS))
 
 
 def service_request_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +111,8 @@ def complaints_common_to_all_boroughs(spark: SparkSession, folder: str) -> DataF
 
 def borough_complaint_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per (borough, complaint type) as stored, whole feed."""
-    return (R.pair_counts(current_requests(spark, folder), ["borough", "complaint_type"])
+    cur = current_requests(spark, folder, ["borough", "complaint_type"])
+    return (R.pair_counts(cur, ["borough", "complaint_type"])
             .select("borough", "complaint_type", F.col("n").cast("long").alias("n")))
 
 

@@ -49,7 +49,7 @@ def request_feed_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_feed_semantic_types(spark: SparkSession, folder: str) -> DataFrame:
     """Semantic histogram and predicted type of each text column of the feed."""
-    cur = current_requests(spark, folder).select(*Q.TEXT_COLUMNS)
+    cur = current_requests(spark, folder, Q.TEXT_COLUMNS).select(*Q.TEXT_COLUMNS)
     cells = table_cells(cur, null_as=None).where(F.col("value").isNotNull())
     counts = P.value_counts(cells, keys=["column_name"])
     typed = S.typed_values(counts, dictionary(spark, folder))

@@ -31,7 +31,7 @@ def variant_clusters(spark: SparkSession, values: DataFrame) -> DataFrame:
 
 def value_variant_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Variant clusters of complaint type, descriptor, borough, city and agency."""
-    cur = current_requests(spark, folder)
+    cur = current_requests(spark, folder, VARIANT_FIELDS)
     cells = cur.select(F.inline(F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in VARIANT_FIELDS])))
     values = (cells.where(F.col("value").isNotNull())
