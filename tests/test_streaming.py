@@ -97,3 +97,16 @@ def test_incremental_profiles_equal_batch(spark, sf001):
         "is_key", "frequent_values")
     lines = corpus.Corpus(spark, sf001)
     assert as_bag(got.collect()) == as_bag(lines.profiles().collect())
+
+
+def test_store_compaction_keeps_newest(spark, sf001):
+    from cellsmith.plans.complaints import service_request_current
+    from cellsmith.sources.tables import read_table
+    from cellsmith.streaming.core import KeyedStore
+    feed = read_table(spark, sf001, "service_requests")
+    store = KeyedStore(spark, tempfile.mkdtemp(prefix="store-"), compact_every=2)
+    parts = feed.randomSplit([1.0, 1.0, 1.0, 1.0, 1.0], seed=7)
+    for i, p in enumerate(parts):
+        store.merge(p, i)
+    assert store._snapshot_version() == 4
+    assert as_bag(store.current().collect()) == as_bag(service_request_current(spark, sf001).collect())
