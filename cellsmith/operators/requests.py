@@ -73,3 +73,20 @@ def year_borough_domain(spark: SparkSession) -> DataFrame:
 def ranked_requests(current: DataFrame) -> DataFrame:
     """Current requests with their year, kept for the yearly rankings."""
     return current.withColumn("year", event_year(F.col("created_date")))
+
+
+def tag_sources(sources: dict[int | None, DataFrame], created: str = "created_date") -> DataFrame:
+    """Union request sources into one table with a ``year`` column.
+
+    ``sources`` maps a year to a single-year source (every row gets that
+    year) and ``None`` to multi-year sources, whose year comes from the
+    created date.  The rankings then run once over the union.
+    """
+    parts = []
+    for year, df in sources.items():
+        y = F.lit(year).cast("int") if year is not None else event_year(F.col(created))
+        parts.append(df.withColumn("year", y))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out

@@ -36,3 +36,20 @@ def test_top_values_limit_before_shuffle(spark, sf001):
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_tagged_sources_rank_once(spark):
+    from cellsmith.operators.requests import tag_sources
+    from cellsmith.plans.complaints import borough_top_complaints
+    from cellsmith.operators.ranking import pair_counts
+    # Invented request rows for the test.
+    one_year = spark.createDataFrame([("MANHATTAN", "Noise"), ("MANHATTAN", "Noise"), ("QUEENS", "Heat")],
+                                     "borough string, complaint_type string")
+    multi = spark.createDataFrame([("03/01/2010 09:00:00 AM", "MANHATTAN", "Heating"),
+                                   ("unknown", "BRONX", "Noise")],
+                                  "created_date string, borough string, complaint_type string")
+    tagged = tag_sources({2005: one_year, None: multi}).where("year is not null")
+    ranked = borough_top_complaints(pair_counts(tagged, ["year", "borough", "complaint_type"]), 5)
+    assert sorted(tuple(r) for r in ranked.collect()) == [
+        (2005, "MANHATTAN", 1, "Noise", 2), (2005, "QUEENS", 1, "Heat", 1),
+        (2010, "MANHATTAN", 1, "Heating", 1)]
