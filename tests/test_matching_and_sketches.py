@@ -98,3 +98,31 @@ def test_distinct_estimates_within_bounds(spark, sf001):
     for r in approx.approx_distinct_values(spark, sf001).collect():
         e = exact[(r["dataset"], r["position"])]
         assert abs(r["n_distinct_estimate"] - e) <= (2 if e < 40 else 0.05 * e)
+
+
+def test_approx_zip_top3_within_bounds(spark, sf001):
+    from cellsmith.plans import complaints
+    from cellsmith.operators import ranking as R
+    exact_counts = R.pair_counts(complaints._zip_year_requests(spark, sf001),
+                                 ["year", "zip", "complaint_type"]).collect()
+    by_group = {}
+    for r in exact_counts:
+        by_group.setdefault((r["year"], r["zip"]), {})[r["complaint_type"]] = r["n"]
+    got = {(r["year"], r["zip"]): r for r in approx.approx_complaint_top3_by_zip(spark, sf001).collect()}
+    assert set(got) == set(by_group)
+    for key, counts in by_group.items():
+        r = got[key]
+        total = sum(counts.values())
+        assert r["total"] == total
+        ordered = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+        for k in (1, 2, 3):
+            item, n = r[f"item_{k}"], r[f"n_{k}"]
+            if len(ordered) < k:
+                assert item is None and n is None
+                continue
+            assert abs(counts[item] - n) <= 0.005 * total
+            kth = ordered[k - 1][1]
+            reported = [r[f"item_{j}"] for j in range(1, k + 1)]
+            for t, c in counts.items():
+                if c > kth + 0.01 * total:
+                    assert t in reported
