@@ -19,14 +19,10 @@ def top_k(counts: DataFrame, group: Sequence[str], order: Sequence, k: int,
 
     The ``<= k`` filter right above the window lets Spark insert a partial
     group limit ahead of the shuffle, so a hot group ships at most ``k`` rows
-    per map task.  With an empty ``group`` the whole input is one ranking,
-    which Spark runs as a global top-k (a limit per partition, then one
-    merge of those candidates).
+    per map task.
     """
     if not group:
-        top = counts.orderBy(*order).limit(k)
-        w = Window.orderBy(*order)
-        return top.withColumn(rank, F.row_number().over(w).cast("int"))
+        raise ValueError("top_k ranks within groups; pass at least one grouping column")
     w = Window.partitionBy(*group).orderBy(*order)
     return counts.withColumn(rank, F.row_number().over(w).cast("int")).where(F.col(rank) <= k)
 

@@ -10,7 +10,9 @@ from cellsmith.operators import matching as M
 from cellsmith.plans.semantic import dictionary
 from cellsmith.sources.tables import read_table
 
-MAX_PROTOTYPES = 100_000
+# Prototypes are compiled into the scoring expression; beyond this many
+# labels the expression would grow too large to plan.
+MAX_PROTOTYPES = 4096
 
 
 def fuzzy_dictionary_matches(spark: SparkSession, folder: str, max_distance: int = 2) -> DataFrame:
