@@ -49,9 +49,11 @@ def parsed_lines(spark: SparkSession, lines: DataFrame,
                  chunk_lines: int = DEFAULT_CHUNK_LINES) -> ParsedDatasets:
     """Parse a line table read from files, reusing this session's earlier
     parse of the same files."""
+    from cellsmith.sources.datasets import attach_headers
     from cellsmith.sources.records import assemble_records
     key = ("records",) + _files_key(spark, lines, chunk_lines)
-    records = _reuse(spark, key, "records", lambda: assemble_records(lines, chunk_lines))
+    records = _reuse(spark, key, "records",
+                     lambda: attach_headers(assemble_records(lines, chunk_lines)))
     return ParsedDatasets(None, records=records)
 
 

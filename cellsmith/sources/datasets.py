@@ -16,33 +16,46 @@ from cellsmith.operators.joins import sized_broadcast
 from cellsmith.sources.records import DEFAULT_CHUNK_LINES, assemble_records
 
 
+def attach_headers(records: DataFrame) -> DataFrame:
+    """Every record with its dataset's header fields and count.
+
+    The header is record 0.  It is copied onto the small per-chunk table
+    first and joined on ``(dataset, chunk)``, so the big side's join key
+    never holds more than one chunk of a file.
+    """
+    headers = (records.where(F.col("record_no") == 0)
+               .select("dataset", F.col("fields").alias("header"),
+                       F.col("n_fields").alias("n_columns")))
+    chunk_headers = records.select("dataset", "chunk").distinct().join(headers, "dataset")
+    return records.join(chunk_headers, ["dataset", "chunk"])
+
+
 class ParsedDatasets:
     """The records of a line table, parsed once and shared by the reports.
 
-    ``records`` holds every record with its header fields attached;
-    ``headers`` one row per dataset.  With ``materialize_to`` (a folder in
-    shared storage) the records are written there once and read back, so
-    reports built on them do not repeat the parse.
+    ``records`` holds every record after the header with its header fields
+    attached; ``headers`` one row per dataset.  With ``materialize_to`` (a
+    folder in shared storage) the records, headers attached, are written
+    there once and read back, so reports built on them repeat neither the
+    parse nor the header join.
     """
 
     def __init__(self, lines: DataFrame | None, chunk_lines: int = DEFAULT_CHUNK_LINES,
                  materialize_to: str | None = None, records: DataFrame | None = None):
         if records is None:
-            records = assemble_records(lines, chunk_lines)
+            records = attach_headers(assemble_records(lines, chunk_lines))
             if materialize_to:
-                # Parse once: every report below reads the written records
-                # instead of repeating the line scan, and the short lineage
-                # survives the loss of executors.
+                # Parse once: every report below reads the written records,
+                # and the short lineage survives the loss of executors.
                 records.write.mode("overwrite").parquet(materialize_to)
                 records = lines.sparkSession.read.parquet(materialize_to)
+        elif "header" not in records.columns:
+            records = attach_headers(records)
         self._all = records
         self.headers = (records.where(F.col("record_no") == 0)
-                        .select("dataset", F.col("fields").alias("header"),
-                                F.col("n_fields").alias("n_columns")))
-        chunk_headers = (records.select("dataset", "chunk").distinct()
-                         .join(self.headers, "dataset"))
-        body = records.where(F.col("record_no") > 0).join(chunk_headers, ["dataset", "chunk"])
-        self.records = body.withColumn("is_header_copy", F.col("fields") == F.col("header"))
+                        .select("dataset", "header", "n_columns"))
+        self.records = (records.where(F.col("record_no") > 0)
+                        .withColumn("is_header_copy", F.col("fields") == F.col("header")))
 
     @property
     def all_records(self) -> DataFrame:
