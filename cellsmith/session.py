@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,13 +40,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming progress write below it.  When the
-    setting is unset (a local test run) a fresh folder under the system
-    temporary directory is registered instead.
+    setting is unset on a local master (a test run) a fresh temporary folder
+    is registered instead; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder in shared storage; "
+                             "jobs write intermediate tables and stream progress there")
         import tempfile
         root = tempfile.mkdtemp(prefix="cellsmith-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
@@ -59,7 +62,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def cpu_count() -> int:
-    return os.cpu_count() or 1
