@@ -111,3 +111,12 @@ def test_handmade_details(spark):
     assert ragged == {(4, "short"), (5, "short"), (6, "long"), (2, "short")} - {(2, "short")}
     tail = parsed.quoted_records().where(F.col("dataset") == "aaaa-0003").collect()
     assert [r["fields"] for r in tail] == [["1", "never\nclosed\n2\t3"]]
+
+
+def test_header_register_flags(spark):
+    parsed = ParsedDatasets(_df(spark, [("h", 1, 'a\t"b.c"\t \ta'), ("h", 2, "1\t2\t3\t4")]))
+    rows = {r["position"]: r for r in parsed.header_register().collect()}
+    assert rows[2]["column_name"] == "b.c" and rows[2]["has_dot"]
+    assert rows[3]["is_blank"] and not rows[3]["is_duplicate"]
+    assert rows[1]["is_duplicate"] and rows[4]["is_duplicate"]
+    assert {r["n_columns"] for r in rows.values()} == {4}

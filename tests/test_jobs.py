@@ -51,3 +51,27 @@ def test_labelling_sheet_is_one_file(spark, sf0001):
     semantic.write_labelling_sheet(semantic.labelling_sheet(spark, sf0001), out)
     files = [f for f in os.listdir(out) if f.endswith(".csv")]
     assert len(files) == 1
+
+
+def test_profile_collection_round_trip(spark, sf0001):
+    from compare import as_bag
+    docs = catalog.profile_document(spark, sf0001)
+    back = catalog.profile_collection(spark, sf0001)
+    assert back.schema.simpleString() == docs.schema.simpleString()
+    assert as_bag(back.collect()) == as_bag(docs.collect())
+
+
+def test_watermarked_counts_match_batch_for_closed_days(spark, sf001):
+    from pyspark.sql import functions as F
+    from cellsmith.sources.tables import read_table
+    from cellsmith.streaming import jobs
+    got = {(r["created_day"], r["borough"]): r["n"]
+           for r in jobs.stream_watermarked_daily_counts(spark, sf001).collect()}
+    feed = read_table(spark, sf001, "service_requests").withColumn(
+        "t", F.try_to_timestamp(F.col("created_date"), F.lit(jobs.CREATED_FORMAT)))
+    want = {(r["d"], r["borough"]): r["n"] for r in
+            feed.where(F.col("t").isNotNull()).groupBy(F.to_date("t").alias("d"), "borough")
+            .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert got
+    for key, n in got.items():
+        assert want[key] == n
