@@ -1,4 +1,4 @@
-"""Each report with reference SQL returns the same rows as DuckDB running it."""
+"""Each report with a SQL statement in plans/sql returns the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def _job(name):
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, folder_name):
+def test_matches_sql_statement(spark, name, folder_name):
     import os
     from conftest import data_root
     folder = os.path.join(data_root(), folder_name)
