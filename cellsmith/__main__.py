@@ -1,10 +1,11 @@
 """Command line: run a job over a folder of corpus tables.
 
     spark-submit --py-files cellsmith.zip -m cellsmith <job> <tables> <out_dir>
+    spark-submit --py-files cellsmith.zip -m cellsmith report <name> <tables> <out_dir>
 
 Jobs that write files (``profile-corpus``, ``resume``, ``yearly-reports``,
 ``zip-reports``, ``labelling-sheet``, ``semantic-results``, ``quarantine``)
-write below ``out_dir``; ``report <name>`` writes any report as Parquet.
+write below ``out_dir``; ``report`` writes any report as Parquet.
 """
 
 from __future__ import annotations
@@ -20,7 +21,15 @@ def main(argv: list[str]) -> int:
     from cellsmith.plans.registry import REPORTS
     from cellsmith.session import build_session
 
-    job, folder, out = argv[0], argv[1], argv[2]
+    job = argv[0]
+    if job == "report":
+        if len(argv) != 4 or argv[1] not in REPORTS:
+            print(__doc__)
+            return 2
+        name, folder, out = argv[1], argv[2], argv[3]
+        REPORTS[name](build_session(), folder).write.mode("overwrite").parquet(out)
+        return 0
+    folder, out = argv[1], argv[2]
     spark = build_session()
     if job == "profile-corpus":
         catalog.run_profile_corpus(spark, folder, out)
@@ -36,8 +45,6 @@ def main(argv: list[str]) -> int:
         semantic.write_semantic_results(semantic.semantic_typing(spark, folder), out)
     elif job == "quarantine":
         complaints.write_quarantine(spark, folder, out)
-    elif job == "report" and len(argv) == 4:
-        REPORTS[argv[3]](spark, folder).write.mode("overwrite").parquet(out)
     else:
         print(__doc__)
         return 2
