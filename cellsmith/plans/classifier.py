@@ -21,16 +21,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellsmith.operators import semantic as S
-from cellsmith.plans.semantic import dictionary, truth, weighted_values
+from cellsmith.plans.semantic import truth, typed_extract_values
 from cellsmith.session import checkpoint_root, scratch_path
 
 FOLDS = 5
 PRIOR = 2.0
 
 
-def file_keys(counts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Per extract file: the rules' predicted type and the runner-up type."""
-    typed = S.typed_values(counts, terms)
+def file_keys(typed: DataFrame) -> DataFrame:
+    """Per extract file (from its typed weighted values): the rules'
+    predicted type and the runner-up type."""
     hist = S.histograms(typed)
     pred = S.predictions(hist).select("file_name", "prediction_type")
     w = Window.partitionBy("file_name").orderBy(F.desc("n"), F.asc("semantic_type"))
@@ -110,7 +110,7 @@ def learned_semantic_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Learned type and confidence for every extract file.  The trained model
     and the per-label held-out accuracy are written under a scratch folder."""
     out = scratch_path(spark, "classifier")
-    keys = file_keys(weighted_values(spark, folder), dictionary(spark, folder))
+    keys = file_keys(typed_extract_values(spark, folder))
     labelled = (truth(spark, folder).where(F.col("is_known")).select("file_name", "true_type"))
     preds, heldout = learned_predictions(spark, keys, labelled, f"{out}/model")
     heldout.write.mode("overwrite").parquet(f"{out}/heldout_accuracy")

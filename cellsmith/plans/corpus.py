@@ -18,31 +18,12 @@ from cellsmith.operators import profile as P
 from cellsmith.operators.joins import sized_broadcast
 from cellsmith.sources.datasets import ParsedDatasets, unquoted_lines
 from cellsmith.sources.records import DEFAULT_CHUNK_LINES
-from cellsmith.session import scratch_path
+from cellsmith.plans.written import files_key as _files_key_of, reuse as _reuse
 from cellsmith.sources.tables import read_table
 
 
-# Written intermediate tables of this session, by the input files they were
-# derived from, so several reports over the same delivered files parse them
-# and count their values once.  Delivered files are treated as immutable.
-_WRITTEN: dict[tuple, str] = {}
-
-
-def _reuse(spark: SparkSession, key: tuple, purpose: str, build) -> DataFrame:
-    path = _WRITTEN.get(key)
-    if path is not None:
-        try:
-            return spark.read.parquet(path)
-        except Exception:  # the scratch copy is gone; build it again
-            _WRITTEN.pop(key, None)
-    path = scratch_path(spark, purpose)
-    build().write.mode("overwrite").parquet(path)
-    _WRITTEN[key] = path
-    return spark.read.parquet(path)
-
-
 def _files_key(spark: SparkSession, lines: DataFrame, chunk_lines: int) -> tuple:
-    return (spark.sparkContext.applicationId, tuple(sorted(lines.inputFiles())), chunk_lines)
+    return _files_key_of(spark, lines) + (chunk_lines,)
 
 
 def parsed_lines(spark: SparkSession, lines: DataFrame,

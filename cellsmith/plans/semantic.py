@@ -15,6 +15,7 @@ from cellsmith.functions import rules
 from cellsmith.functions.text import normalize_term, strip
 from cellsmith.operators import profile as P
 from cellsmith.operators import semantic as S
+from cellsmith.plans.written import files_key, reuse
 from cellsmith.sources.tables import read_table
 
 
@@ -26,6 +27,16 @@ def dictionary(spark: SparkSession, folder: str) -> DataFrame:
     return S.dictionary_terms(read_table(spark, folder, "vocabulary"))
 
 
+def typed_extract_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted extract values with their semantic type, written once per
+    session for the extract and vocabulary files it was built from."""
+    extracts = read_table(spark, folder, "column_extracts")
+    vocabulary = read_table(spark, folder, "vocabulary")
+    key = ("typed-extracts",) + files_key(spark, extracts, vocabulary)
+    return reuse(spark, key, "typed-extracts",
+                 lambda: S.typed_values(S.extract_counts(extracts), S.dictionary_terms(vocabulary)))
+
+
 def truth(spark: SparkSession, folder: str) -> DataFrame:
     return S.ground_truth(read_table(spark, folder, "true_types"))
 
@@ -109,16 +120,15 @@ def dictionary_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def value_semantic_types(spark: SparkSession, folder: str) -> DataFrame:
     """Semantic type of every weighted extract value."""
-    return (S.typed_values(weighted_values(spark, folder), dictionary(spark, folder))
+    return (typed_extract_values(spark, folder)
             .select("file_name", "value", "n", "semantic_type"))
 
 
 def file_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Histogram and predicted type of every extract file."""
-    counts = weighted_values(spark, folder)
-    typed = S.typed_values(counts, dictionary(spark, folder))
+    typed = typed_extract_values(spark, folder)
     pred = S.predictions(S.histograms(typed))
-    files = counts.select("file_name", "dataset", "column_name").distinct()
+    files = typed.select("file_name", "dataset", "column_name").distinct()
     return files.join(pred, "file_name")
 
 
@@ -138,8 +148,7 @@ def write_semantic_results(results: DataFrame, out_dir: str) -> None:
 
 def hinted_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions where a manual hint relabels name-like leftovers."""
-    counts = weighted_values(spark, folder)
-    typed = S.typed_values(counts, dictionary(spark, folder))
+    typed = typed_extract_values(spark, folder)
     hints = S.manual_hints(read_table(spark, folder, "manual_labels"))
     hist = S.apply_hints(S.histograms(typed), hints)
     pred = S.predictions(hist)
