@@ -120,3 +120,31 @@ def test_header_register_flags(spark):
     assert rows[3]["is_blank"] and not rows[3]["is_duplicate"]
     assert rows[1]["is_duplicate"] and rows[4]["is_duplicate"]
     assert {r["n_columns"] for r in rows.values()} == {4}
+
+
+@pytest.mark.parametrize("case", ["handmade", "odd"])
+def test_summary_and_quality_flags(spark, cases, case):
+    from cellsmith.operators import profile as P
+    from brute import value_type
+    rows = cases[case]
+    brute = BruteCorpus(rows)
+    parsed = ParsedDatasets(_df(spark, rows), chunk_lines=5)
+    counts = parsed.record_counts().collect()
+    got = {r["dataset"]: (r["n_columns"], r["n_header_copies"], r["n_ragged"], r["n_records"])
+           for r in counts}
+    expected = {}
+    for d, recs in brute.records.items():
+        h = recs[0][1]
+        copies = sum(1 for _, f in recs[1:] if f == h)
+        ragged = sum(1 for _, f in recs[1:] if f != h and len(f) != len(h))
+        kept = len(recs) - 1 - copies - ragged
+        expected[d] = (len(h), copies, ragged, kept)
+    assert got == expected
+    typed = P.with_value_type(P.value_counts(parsed.cells()))
+    sets = {(r["dataset"], r["position"]): r["types"]
+            for r in P.column_type_sets(typed, skip_blank=True).collect()}
+    order = ["INTEGER (LONG)", "REAL", "DATE/TIME", "TEXT"]
+    for (d, p), vals in brute.typed_cells().items():
+        present = {value_type(v) for v in vals if v.strip() not in ("", "No Data")}
+        want = [t for t in order if t in present]
+        assert sets.get((d, p), []) == want
