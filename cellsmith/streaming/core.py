@@ -109,6 +109,12 @@ class KeyedStore:
          .option("partitionOverwriteMode", "dynamic").partitionBy("version")
          .parquet(f"{self.path}/snapshots"))
 
+    def state_through(self, batch_id: int) -> DataFrame | None:
+        """Newest copy per key over batches up to ``batch_id`` (None if none)."""
+        if batch_id < 0:
+            return None
+        return self._state(through=batch_id)
+
     def current(self, schema_like: DataFrame | None = None) -> DataFrame:
         state = self._state()
         if state is None:

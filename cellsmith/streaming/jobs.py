@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from cellsmith.operators import ranking as R
 from cellsmith.operators import requests as Q
 from cellsmith.operators import semantic as S
 from cellsmith.plans.complaints import borough_top_complaints
+from cellsmith.operators.joins import sized_broadcast
 from cellsmith.session import scratch_path
 from cellsmith.sources.tables import read_table
 from cellsmith.streaming.core import KeyedStore, run_to_end, table_stream
@@ -46,24 +46,61 @@ def stream_request_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_borough_top_complaints(spark: SparkSession, source_folder: str, out_dir: str,
                                max_files_per_trigger: int | None = None) -> KeyedStore:
-    """Keep per-request state (latest copy) and refresh the yearly top-five
-    report in ``out_dir/report`` after every batch."""
+    """Keep the yearly top-five report in ``out_dir/report`` current.
+
+    Counts per (year, borough, complaint type) are maintained incrementally:
+    for the requests of a batch, the group of their previous latest copy
+    loses one and the group of their new latest copy gains one, so a batch
+    costs work proportional to its own requests plus a key lookup in the
+    per-request store, and re-sent copies count once.  Counts are versioned
+    by batch and built only from earlier versions, so a replayed batch
+    rewrites the same version.
+    """
     store = KeyedStore(spark, f"{out_dir}/requests")
     cols = ["unique_key", "received_at", "created_date", "borough", "complaint_type"]
     feed = table_stream(spark, source_folder, "service_requests", max_files_per_trigger).select(*cols)
+    counts_dir = f"{out_dir}/counts"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        newest = Q.latest_copies(batch.select(*cols))
+        before = store.state_through(batch_id - 1)
+        if before is not None:
+            prev = before.join(sized_broadcast(newest.select("unique_key")), "unique_key", "left_semi")
+            latest = Q.latest_copies(prev.unionByName(newest))
+            delta = counted_groups(latest, 1).unionByName(counted_groups(prev, -1))
+        else:
+            delta = counted_groups(newest, 1)
+        old = _counts_before(spark, counts_dir, batch_id)
+        parts = delta if old is None else delta.unionByName(old.select(*delta.columns))
+        counts = (parts.groupBy("year", "borough", "complaint_type")
+                  .agg(F.sum("d").cast("long").alias("d")).where(F.col("d") != 0))
+        (counts.withColumn("version", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(counts_dir))
         store.merge(batch, batch_id)
-        top_report(store.current()).write.mode("overwrite").parquet(f"{out_dir}/report")
+        current = (spark.read.parquet(counts_dir).where(F.col("version") == batch_id)
+                   .select("year", "borough", "complaint_type", F.col("d").alias("n")))
+        borough_top_complaints(current, 5).write.mode("overwrite").parquet(f"{out_dir}/report")
 
     run_to_end(feed.writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
     return store
 
 
-def top_report(current: DataFrame) -> DataFrame:
-    r = current.withColumn("year", Q.event_year(F.col("created_date")))
-    kept = r.where(Q.in_years(F.col("year")) & F.col("borough").isin(Q.BOROUGHS))
-    return borough_top_complaints(R.pair_counts(kept, ["year", "borough", "complaint_type"]), 5)
+def counted_groups(requests: DataFrame, sign: int) -> DataFrame:
+    """``year, borough, complaint_type, d`` for requests the ranking counts."""
+    r = requests.withColumn("year", Q.event_year(F.col("created_date")))
+    return (r.where(Q.in_years(F.col("year")) & F.col("borough").isin(Q.BOROUGHS))
+            .select("year", "borough", "complaint_type", F.lit(sign).cast("long").alias("d")))
+
+
+def _counts_before(spark: SparkSession, counts_dir: str, batch_id: int) -> DataFrame | None:
+    try:
+        versions = spark.read.parquet(counts_dir).where(F.col("version") < batch_id)
+    except AnalysisException:
+        return None
+    last = versions.agg(F.max("version")).first()[0]
+    if last is None:
+        return None
+    return versions.where(F.col("version") == last).drop("version")
 
 
 def stream_borough_top_complaints(spark: SparkSession, folder: str) -> DataFrame:
