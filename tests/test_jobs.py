@@ -75,3 +75,12 @@ def test_watermarked_counts_match_batch_for_closed_days(spark, sf001):
     assert got
     for key, n in got.items():
         assert want[key] == n
+
+
+def test_command_line_report(spark, sf0001):
+    from cellsmith.__main__ import main
+    out = tempfile.mkdtemp(prefix="cli-")
+    assert main(["report", "borough_complaint_pairs", sf0001, f"{out}/pairs"]) == 0
+    assert spark.read.parquet(f"{out}/pairs").count() == \
+        complaints.borough_complaint_pairs(spark, sf0001).count()
+    assert main(["report", "no_such_report", sf0001, f"{out}/x"]) == 2
