@@ -1,7 +1,10 @@
-"""Every report by name, for the command line."""
+"""Every report by name, for the command line: the public functions of the
+plan modules that take exactly ``(spark, folder)``."""
 
 from __future__ import annotations
 
+import inspect
+
 from cellsmith.plans import (approx, bootstrap, catalog, classifier, complaints, corpus, feed,
                              matching, semantic, variants)
 from cellsmith.streaming import jobs as streams
@@ -9,12 +12,18 @@ from cellsmith.streaming import jobs as streams
 _MODULES = [corpus, catalog, semantic, complaints, feed, approx, matching, variants, bootstrap,
             classifier, streams]
 
+
+def _is_report(fn) -> bool:
+    if not inspect.isfunction(fn):
+        return False
+    params = list(inspect.signature(fn).parameters.values())
+    required = [p for p in params if p.default is inspect.Parameter.empty]
+    return [p.name for p in required] == ["spark", "folder"]
+
+
 REPORTS = {
-    name: getattr(m, name)
+    name: fn
     for m in _MODULES
-    for name in dir(m)
-    if not name.startswith("_") and callable(getattr(m, name))
-    and getattr(getattr(m, name), "__module__", "") == m.__name__
-    and getattr(getattr(m, name), "__code__", None) is not None
-    and getattr(m, name).__code__.co_varnames[:2] == ("spark", "folder")
+    for name, fn in vars(m).items()
+    if not name.startswith("_") and _is_report(fn) and fn.__module__ == m.__name__
 }
