@@ -31,7 +31,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Words whose ids a worker keeps between batches; beyond it the memory starts anew.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 150_000
 
 _SHIFT = np.int64(32)
 
