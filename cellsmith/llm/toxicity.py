@@ -22,9 +22,9 @@ from cellsmith.sources.tables import read_table
 
 BUCKET_BITS = 18
 SIZES = (3, 4, 5)
-PASSAGE_WORDS = 24
+PASSAGE_WORDS = 3
 #: About as many labelled rows are used for training, drawn by a hash of their id.
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 4_000
 
 
 def word_parts(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,61 +54,66 @@ def passages(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (np.cumsum(counts) - counts)[owner] + within * PASSAGE_WORDS, owner
 
 
-def train(texts: list[bytes], toxic: np.ndarray, dim: int = 8, epochs: int = 40,
-          rate: float = 0.05, seed: int = 7) -> np.ndarray:
+def train(texts: list[bytes], toxic: np.ndarray, dim: int = 4, epochs: int = 24,
+          rate: float = 0.3, seed: int = 7) -> np.ndarray:
     """Learn embeddings and softmax; returns each bucket's share in the toxic logit and the bias.
 
-    The first half of the epochs averages over whole texts; then each text is
+    The first epochs average over all passages of a text; then each text is
     represented by its most toxic passage. Steps are Adam steps over all rows.
     """
     random = np.random.default_rng(seed)
     words, counts = split_words(pa.array(texts, pa.binary()), lower=True)
     codes, distinct = pd.factorize(words)
     parts, begin = word_parts(distinct)
+    n_parts = np.diff(begin).astype(np.float32)
     part_word = np.repeat(np.arange(len(distinct)), np.diff(begin))
-    n_parts = np.maximum(np.diff(begin), 1).astype(np.float32)
+    seen, parts = np.unique(parts, return_inverse=True)
+    by_part = np.argsort(parts, kind="stable")
+    part_starts = np.searchsorted(parts[by_part], np.arange(len(seen)))
     starts, owner = passages(counts)
-    lengths = np.diff([*starts, len(words)])
-    word_passage = np.repeat(np.arange(len(starts)), lengths)
+    lengths = np.diff([*starts, len(words)]).astype(np.float32)
     used = np.flatnonzero(counts)
     first = np.searchsorted(owner, used)
+    per_text = np.diff([*first, len(owner)])
 
-    vectors = random.normal(0, 0.1, (1 << BUCKET_BITS, dim)).astype(np.float32)
-    softmax = random.normal(0, 0.1, (dim, 2)).astype(np.float32)
+    vectors = random.normal(0, 0.1, (len(seen), dim)).astype(np.float32)
+    softmax = random.normal(0, 1, (dim, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
     state = [[np.zeros_like(x), np.zeros_like(x)] for x in (vectors, softmax, bias)]
     target = np.eye(2, dtype=np.float32)[toxic[used]]
-
-    def by(keys: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-        return np.stack([np.bincount(keys, v, size) for v in values.T], axis=1).astype(np.float32)
+    everywhere = np.repeat(1 / per_text, per_text).astype(np.float32)
 
     for epoch in range(epochs):
-        word_vectors = by(part_word, vectors[parts], len(distinct)) / n_parts[:, None]
-        means = by(word_passage, word_vectors[codes], len(starts)) / lengths[:, None]
-        if epoch < epochs // 2:
-            weight = 1.0 / np.repeat(np.diff([*first, len(owner)]), np.diff([*first, len(owner)]))
-        else:
+        word_vectors = np.add.reduceat(vectors[parts], begin[:-1]) / n_parts[:, None]
+        means = np.add.reduceat(word_vectors[codes], starts) / lengths[:, None]
+        weight = everywhere
+        if epoch >= 5:
             gap = means @ (softmax[:, 1] - softmax[:, 0])
-            top = np.lexsort((-gap, owner))[first]
-            weight = np.zeros(len(starts))
-            weight[top] = 1
-        weight = weight.astype(np.float32)
+            weight = np.zeros(len(starts), np.float32)
+            weight[np.lexsort((-gap, owner))[first]] = 1
         bags = np.add.reduceat(means * weight[:, None], first)
         logits = bags @ softmax + bias
         chance = np.exp(logits - logits.max(axis=1, keepdims=True))
         chance /= chance.sum(axis=1, keepdims=True)
         error = (chance - target) / len(used)
-        text_grad = np.zeros((len(counts), dim), np.float32)
-        text_grad[used] = error @ softmax.T
-        passage_grad = text_grad[owner] * (weight / lengths)[:, None]
-        word_grad = by(codes, passage_grad[word_passage], len(distinct)) / n_parts[:, None]
-        grads = (by(parts, word_grad[part_word], len(vectors)), bags.T @ error, error.sum(axis=0))
+        # only passages that stand for their text pass the error on to their words
+        live = np.flatnonzero(weight)
+        passage_grad = np.repeat(error @ softmax.T, per_text, axis=0)[live] * (weight / lengths)[live, None]
+        sizes = lengths[live].astype(np.int64)
+        at = np.repeat(starts[live] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        spread = np.repeat(passage_grad, sizes, axis=0)
+        word_grad = np.stack([np.bincount(codes[at], column, len(distinct)) for column in spread.T], axis=1)
+        word_grad = (word_grad / n_parts[:, None]).astype(np.float32)
+        grads = (np.add.reduceat(word_grad[part_word[by_part]], part_starts), bags.T @ error, error.sum(axis=0))
         for value, grad, (mean, square) in zip((vectors, softmax, bias), grads, state):
             mean += 0.1 * (grad - mean)
             square += 0.01 * (grad * grad - square)
             step = epoch + 1
             value -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return np.append(vectors @ (softmax[:, 1] - softmax[:, 0]), bias[1] - bias[0]).astype(np.float32)
+    shares = np.zeros((1 << BUCKET_BITS) + 1, np.float32)
+    shares[seen] = vectors @ (softmax[:, 1] - softmax[:, 0])
+    shares[-1] = bias[1] - bias[0]
+    return shares
 
 
 def learn_toxicity(df: DataFrame, text: str = "text", label: str = "toxic") -> np.ndarray | None:
