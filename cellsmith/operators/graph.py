@@ -37,42 +37,43 @@ def one_edit_links(forms: DataFrame, keys: Sequence[str], form: str = "form") ->
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                         keys: Sequence[str], node: str = "form",
-                         max_rounds: int = 100) -> DataFrame:
+                         keys: Sequence[str] = (), node: str = "form") -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    Min-label propagation with pointer jumping: each round takes the smallest
-    label among a node and its neighbours, then replaces every label by its
-    own label.  Each round's labels are checkpointed to the shared checkpoint
-    folder so the lineage stays short.  Returns ``keys, node, component``.
+    Alternates two steps until the links stay the same, which takes a number of
+    rounds that grows with the logarithm of the longest chain: each node first
+    links its larger neighbours, then its smaller ones, to the smallest node it
+    knows. Components end as stars around their smallest node. Every round is
+    checkpointed to the shared checkpoint folder. Returns ``keys, node, component``.
     """
     keys = list(keys)
     checkpoint_root(spark)
-    # Both directions of every edge, cut from the plan that produced them.
-    both = (edges.select(*keys, "src", "dst")
-            .select(*keys, F.explode(F.array(F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
-                                             F.struct(F.col("dst").alias("a"), F.col("src").alias("b"))))
-                    .alias("e"))
-            .select(*keys, F.col("e.a").alias("src"), F.col("e.b").alias("dst"))
-            .checkpoint())
-    labels = (nodes.select(*keys, F.col(node).alias("v")).distinct()
-              .withColumn("label", F.col("v")).checkpoint())
-    for _ in range(max_rounds):
-        nbr = (both.join(labels.select(*keys, F.col("v").alias("src"), "label"), keys + ["src"])
-               .groupBy(*keys, F.col("dst").alias("v")).agg(F.min("label").alias("_m")))
-        step = (labels.join(nbr, keys + ["v"], "left")
-                .select(*keys, "v", F.least("label", F.coalesce("_m", "label")).alias("label")))
-        parent = step.select(*keys, F.col("v").alias("label"), F.col("label").alias("_pl"))
-        jump = (step.join(parent, keys + ["label"], "left")
-                .select(*keys, "v", F.least("label", F.coalesce("_pl", "label")).alias("label")))
-        # Persist first so the reliable checkpoint writes what was computed
-        # instead of computing the round a second time.
-        jump = jump.persist()
-        new = jump.checkpoint()
-        jump.unpersist()
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), keys + ["v"])
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
+
+    def smallest(links: DataFrame) -> DataFrame:
+        """Links (src, dst) with ``m``, the smallest of src and all its dst."""
+        least = links.groupBy(*keys, "src").agg(F.min("dst").alias("m"))
+        return links.join(least, [*keys, "src"]).withColumn("m", F.least("src", "m"))
+
+    def pairs(links: DataFrame, *ends: tuple[str, str]) -> DataFrame:
+        """One row per link and pair of columns, without loops and repeats."""
+        return (links.select(*keys, F.explode(F.array(*(
+                    F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in ends))).alias("e"))
+                .select(*keys, "e.src", "e.dst").where("src != dst").distinct())
+
+    def state(links: DataFrame):
+        return links.agg(F.count("*"), F.sum(F.xxhash64(*keys, "src", "dst").cast("decimal(38,0)"))).first()
+
+    links = pairs(edges.select(*keys, F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")),
+                  ("src", "dst")).checkpoint()
+    before = state(links)
+    while before[0]:
+        larger = smallest(pairs(links, ("src", "dst"), ("dst", "src"))).where("dst > src")
+        links = pairs(larger, ("dst", "m"))
+        links = pairs(smallest(links), ("dst", "m"), ("src", "m")).checkpoint()
+        after = state(links)
+        if after == before:
             break
-    return labels.select(*keys, F.col("v").alias(node), F.col("label").alias("component"))
+        before = after
+    labels = links.select(*keys, F.col("src").alias(node), F.col("dst").alias("component"))
+    return (nodes.select(*keys, node).distinct().join(labels, [*keys, node], "left")
+            .select(*keys, node, F.coalesce("component", node).alias("component")))
