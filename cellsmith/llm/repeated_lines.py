@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellsmith.session import checkpoint_root
+from cellsmith.llm.written import written
 from cellsmith.sources.tables import read_table
 
 #: Repeated runs with fewer characters are left alone: short lines repeat by chance.
@@ -36,19 +36,18 @@ def repeated_runs(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     at least ``least_chars`` characters; a longer run is covered by two of these.
     The first copy, by doc_id and line, always stays.
     """
-    checkpoint_root(docs.sparkSession)
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    level = _repeated(lines.select("doc_id", "pos", F.xxhash64("line").alias("name"),
-                                   F.length("line").cast("long").alias("chars"))).checkpoint()
+    level = written(_repeated(lines.select("doc_id", "pos", F.xxhash64("line").alias("name"),
+                                           F.length("line").cast("long").alias("chars"))), "line-runs")
     length, found = 1, []
     while not level.isEmpty():
         found.append(level.where(F.col("later") & (F.col("chars") >= least_chars))
                      .select("doc_id", "pos", F.lit(length).alias("length")))
         second = level.select("doc_id", (F.col("pos") - length).alias("pos"), F.col("name").alias("name2"),
                               F.col("chars").alias("chars2"))
-        level = _repeated(level.join(second, ["doc_id", "pos"]).select(
+        level = written(_repeated(level.join(second, ["doc_id", "pos"]).select(
             "doc_id", "pos", F.xxhash64("name", "name2").alias("name"),
-            (F.col("chars") + F.col("chars2")).alias("chars"))).checkpoint()
+            (F.col("chars") + F.col("chars2")).alias("chars"))), "line-runs")
         length *= 2
     if not found:
         return docs.select("doc_id", F.expr("cast(null as array<struct<start: int, end: int>>)").alias("runs")).limit(0)

@@ -1,0 +1,14 @@
+"""Intermediate tables in shared storage, so that lost executors don't cost earlier steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from cellsmith.session import scratch_path
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder below ``spark.checkpoint.dir`` and read it back."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
