@@ -17,10 +17,9 @@ def sized_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     """Mark ``small`` for broadcast only if it holds at most ``max_rows`` rows
     and about ``max_bytes`` bytes (measured as the length of each row's JSON).
 
-    The check runs one job over the small side only, reading at most
-    ``max_rows + 1`` of its rows.
+    The check is one aggregate over the small side; only its two sums leave the tasks.
     """
-    probe = small.limit(max_rows + 1).agg(
+    probe = small.agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*small.columns)))), F.lit(0))
         .alias("bytes")).first()

@@ -10,6 +10,10 @@ The result is exact, and no value is compared with every term.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,47 +61,72 @@ def nearest_terms(values: DataFrame, terms: DataFrame, max_distance: int = 2) ->
 
 # ------------------------------------------------------------------ cosine
 
-PROTOTYPES_PER_EXPRESSION = 2048
+#: Prototypes that tasks hold in memory at once; more are scored in further blocks.
+BLOCK_PROTOTYPES = 4096
+
+
+def _lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.sqrt((matrix * matrix).sum(axis=1))
+
 
+def _whole(vector) -> bool:
+    return bool(vector) and None not in vector
 
-def cosine(a: Column, b: Column) -> Column:
-    """Cosine similarity; 0 for NULL, empty, NULL-holding, zero or
-    mismatched-length vectors."""
-    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
-                      F.lit(0.0), lambda acc, x: acc + x)
-    norm = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    has_null = lambda v: F.exists(v, lambda x: x.isNull())
-    bad = (a.isNull() | b.isNull() | (F.size(a) == 0) | (F.size(b) == 0)
-           | (F.size(a) != F.size(b)) | has_null(a) | has_null(b))
-    na, nb = norm(a), norm(b)
-    return (F.when(bad, F.lit(0.0)).when((na == 0) | (nb == 0), F.lit(0.0))
-            .otherwise(dot / (na * nb)))
 
+def _score_block(labels: list[int], prototypes: list[list[float] | None]) -> Callable[[Column], Column]:
+    """A column function giving (cosine, -label) of the best prototype of one block.
 
-def best_prototype(vectors: DataFrame, prototypes: list[tuple[int, list[float] | None]],
-                   vector: str = "embedding") -> DataFrame:
+    NULL, empty, NULL-holding, zero or mismatched-length vectors have cosine 0.
+    """
+    by_size: dict[int, list[int]] = {}
+    for i, vector in enumerate(prototypes):
+        if _whole(vector) and any(vector):
+            by_size.setdefault(len(vector), []).append(i)
+    sized = {}
+    for size, members in by_size.items():
+        matrix = np.array([prototypes[i] for i in members], float)
+        others = min((labels[i] for i in set(range(len(labels))) - set(members)), default=None)
+        order = np.argsort([labels[i] for i in members], kind="stable")
+        sized[size] = (matrix / _lengths(matrix)[:, None])[order], np.array(labels)[members][order], others
+
+    @F.arrow_udf("struct<cosine: double, negative: int>")
+    def score(vectors: pa.Array) -> pa.Array:
+        rows = vectors.to_pylist()
+        cosine, best = np.zeros(len(rows)), np.full(len(rows), min(labels))
+        for size, (matrix, names, others) in sized.items():
+            at = [i for i, row in enumerate(rows) if row is not None and len(row) == size and _whole(row) and any(row)]
+            if not at:
+                continue
+            own = np.array([rows[i] for i in at], float)
+            scores = own @ matrix.T / _lengths(own)[:, None]
+            # equal up to rounding counts as a tie, which the smallest label wins
+            top = (scores >= scores.max(axis=1, keepdims=True) - 1e-14).argmax(axis=1)
+            value, name = scores[np.arange(len(at)), top], names[top]
+            if others is not None:
+                zero = (value < 0) | ((value == 0) & (others < name))
+                value, name = np.where(zero, 0.0, value), np.where(zero, others, name)
+            cosine[at], best[at] = value, name
+        return pa.StructArray.from_arrays([pa.array(cosine), pa.array(-best, pa.int32())], ["cosine", "negative"])
+
+    return score
+
+
+def best_prototype(vectors: DataFrame, prototypes: DataFrame, vector: str = "embedding") -> DataFrame:
     """Add ``best_label`` and ``cosine``: the prototype with the highest cosine,
     ties by label ascending; NULL when there are no prototypes.
 
-    The prototypes (one per label) are few and are compiled into the
-    expression in groups of ``PROTOTYPES_PER_EXPRESSION``, so the vectors are
-    scored in one map pass without a join.
+    ``prototypes`` has one row per ``label`` with its vector. They are scored as
+    matrix products in blocks of bounded size, without shuffling the vectors.
     """
-    if not prototypes:
+    blocks = -(-prototypes.count() // BLOCK_PROTOTYPES)
+    best = None
+    for block in range(blocks):
+        own = prototypes.where(F.pmod(F.xxhash64("label"), F.lit(blocks)) == block).select("label", vector).collect()
+        if own:
+            top = _score_block([row[0] for row in own], [row[1] for row in own])(F.col(vector))
+            best = top if best is None else F.greatest(best, top)
+    if best is None:
         return vectors.select("*", F.lit(None).cast("int").alias("best_label"),
                               F.lit(None).cast("double").alias("cosine"))
-    best = None
-    for start in range(0, len(prototypes), PROTOTYPES_PER_EXPRESSION):
-        group = prototypes[start:start + PROTOTYPES_PER_EXPRESSION]
-        protos = F.array(*[F.struct(F.lit(label).cast("int").alias("label"),
-                                    (F.array(*[F.lit(float(x)) if x is not None
-                                               else F.lit(None).cast("double") for x in emb])
-                                     if emb is not None else F.lit(None).cast("array<double>"))
-                                    .cast("array<double>").alias("v"))
-                           for label, emb in group])
-        scored = F.transform(protos, lambda p: F.struct(cosine(F.col(vector), p["v"]).alias("c"),
-                                                        (-p["label"]).alias("neg_label")))
-        top = F.array_max(scored)
-        best = top if best is None else F.greatest(best, top)
-    return vectors.select("*", (-best["neg_label"]).cast("int").alias("best_label"),
-                          best["c"].alias("cosine"))
+    return vectors.withColumn("_best", best).select(
+        *vectors.columns, (-F.col("_best.negative")).cast("int").alias("best_label"), "_best.cosine")

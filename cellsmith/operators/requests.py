@@ -35,7 +35,7 @@ def event_year(created_date: Column) -> Column:
     """Year of a ``MM/dd/yyyy ...`` text: the third ``/`` field of the text
     before the first space, if exactly four digits; otherwise NULL."""
     third = F.split_part(F.substring_index(created_date, " ", 1), F.lit("/"), F.lit(3))
-    return F.when(third.rlike(r"^[0-9]{4}$"), third.cast("int"))
+    return F.when(third.rlike(r"^[0-9]{4}\z"), third.cast("int"))
 
 
 def in_years(year: Column, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> Column:

@@ -3,12 +3,9 @@
 * Distinct counts: Spark's HyperLogLog++ (``approx_count_distinct``).
 * Quantiles: Spark's Greenwald-Khanna summary (``percentile_approx``), which
   returns actual input values with rank error at most ``n / accuracy``.
-* Frequent items: mergeable Misra-Gries summaries.  Every map task reduces
-  its share of each group to at most ``capacity`` counters, the summaries
-  are merged per group, and an item's estimate ``f'`` satisfies
-  ``f - N / (capacity + 1) <= f' <= f`` for a group of ``N`` items.  Only the
-  summaries cross the shuffle, so a hot group costs ``capacity`` rows per map
-  task however many rows it holds.
+* Frequent items: Spark's frequent-items sketch (``approx_top_k``). Tasks reduce
+  their share of a group to one sketch of bounded size, and only sketches cross
+  the shuffle.
 """
 
 from __future__ import annotations
@@ -16,10 +13,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct(cells: DataFrame, keys: Sequence[str], value: str = "value",
@@ -41,56 +36,16 @@ def approx_quantiles(values: DataFrame, keys: Sequence[str], x: str,
 
 
 def frequent_items(df: DataFrame, keys: Sequence[str], item: str, epsilon: float,
-                   weight: str | None = None) -> DataFrame:
-    """Misra-Gries frequent items per group with additive error ``epsilon * N``.
+                   most: int) -> DataFrame:
+    """The ``most`` most frequent items per group, counted within ``epsilon * N``.
 
-    Returns ``keys, item, n_estimate, n_total``: every item whose count is at
-    least ``epsilon * N`` is present; ``n_estimate`` undercounts by at most
-    ``epsilon * N``; ``n_total`` is the exact group size.
+    Returns ``keys, item, n_estimate, n_total`` for groups of ``n_total`` rows, the
+    exact size. The sketch keeps enough counters that its error, 3.5 / counters of
+    the group, stays within ``epsilon``; smaller groups are counted exactly.
     """
-    keys = list(keys)
-    capacity = int(math.ceil(1.0 / epsilon))
-    schema = T.StructType([df.schema[k] for k in keys] + [df.schema[item],
-                          T.StructField("_c", T.LongType())])
-    cols = keys + [item] + ([weight] if weight else [])
-
-    # Defined here so the task closure carries it by value (workers need not
-    # import this package).
-    def _misra_gries(pdf: pd.DataFrame, keys: list[str], item: str, weight: str | None,
-                     capacity: int) -> pd.DataFrame:
-        """Reduce exact counts of one batch to at most ``capacity`` counters per group."""
-        w = pdf[weight] if weight else 1
-        counts = (pdf.assign(_w=w).groupby(keys + [item], dropna=False, sort=False)["_w"].sum()
-                  .reset_index())
-        out = []
-        for _, g in counts.groupby(keys, dropna=False, sort=False):
-            if len(g) > capacity:
-                g = g.sort_values("_w", ascending=False, kind="stable")
-                cut = g["_w"].iloc[capacity]
-                g = g.iloc[:capacity].assign(_w=lambda d: d["_w"] - cut)
-                g = g[g["_w"] > 0]
-            out.append(g)
-        if not out:
-            return counts.iloc[0:0].rename(columns={"_w": "_c"})
-        return pd.concat(out).rename(columns={"_w": "_c"})
-
-    def per_batch(batches):
-        for pdf in batches:
-            part = _misra_gries(pdf, keys, item, weight, capacity)
-            part["_c"] = part["_c"].astype("int64")
-            yield part[keys + [item, "_c"]]
-
-    local = df.select(*cols).mapInPandas(per_batch, schema)
-    merged = local.groupBy(*keys, item).agg(F.sum("_c").alias("_c"))
-    # Merging summaries: subtract the (capacity+1)-th largest merged counter
-    # of the group and keep the positive ones (Agarwal et al., 2012).
-    w = Window.partitionBy(*keys).orderBy(F.desc("_c"), F.asc(item))
-    ranked = merged.withColumn("_r", F.row_number().over(w))
-    cut = (ranked.where(F.col("_r") == capacity + 1)
-           .select(*keys, F.col("_c").alias("_cut")))
-    n_weight = F.sum(weight) if weight else F.count(F.lit(1))
-    totals = df.groupBy(*keys).agg(n_weight.cast("long").alias("n_total"))
-    est = (ranked.where(F.col("_r") <= capacity).join(cut, keys, "left")
-           .select(*keys, item, (F.col("_c") - F.coalesce("_cut", F.lit(0))).alias("n_estimate"))
-           .where(F.col("n_estimate") > 0))
-    return est.join(totals, keys).select(*keys, item, F.col("n_estimate").cast("long"), "n_total")
+    counters = max(most, math.ceil(3.5 / epsilon))
+    sketch = F.call_function("approx_top_k", F.col(item), F.lit(most), F.lit(counters))
+    top = df.groupBy(*keys).agg(sketch.alias("_top"), F.count(F.lit(1)).cast("long").alias("n_total"))
+    return (top.select(*keys, "n_total", F.explode("_top").alias("_t"))
+            .select(*keys, F.col("_t.item").alias(item),
+                    F.col("_t.count").cast("long").alias("n_estimate"), "n_total"))

@@ -2,7 +2,7 @@
 
 These jobs never build the exact value-count table: distinct counts come
 from HyperLogLog++ sketches, quantiles from Greenwald-Khanna summaries and
-heavy hitters from mergeable Misra-Gries summaries, so the data crossing the
+heavy hitters from frequent-items sketches, so the data crossing the
 shuffle is bounded per group instead of growing with the distinct values.
 """
 
@@ -33,9 +33,9 @@ def approx_distinct_values(spark: SparkSession, folder: str, rsd: float = 0.01)
 def approx_frequent_values(spark: SparkSession, folder: str, support: float = 0.01,
                            epsilon: float = 0.0005) -> DataFrame:
     """Values holding at least ``support`` of a column's cells, with counts
-    that undercount by at most ``epsilon`` of the column."""
+    within ``epsilon`` of the column."""
     cells = Corpus(spark, folder).parsed.cells()
-    est = K.frequent_items(cells, KEYS, "value", epsilon)
+    est = K.frequent_items(cells, KEYS, "value", epsilon, int(1 / (support - epsilon)) + 1)
     return (est.where(F.col("n_estimate") >= (support - epsilon) * F.col("n_total"))
             .select("dataset", F.col("position").cast("int").alias("position"), "value",
                     "n_estimate"))
@@ -53,13 +53,13 @@ def approx_numeric_quantiles(spark: SparkSession, folder: str, accuracy: int = 1
 
 def approx_complaint_top3_by_zip(spark: SparkSession, folder: str,
                                  epsilon: float = 0.004) -> DataFrame:
-    """Top three complaint types per (year, ZIP) from Misra-Gries summaries."""
+    """Top three complaint types per (year, ZIP) from frequent-items sketches."""
     r = Q.ranked_requests(current_requests(spark, folder, ["created_date", "complaint_type", "incident_zip"]))
     zips = Q.zip_domain(spark)
     kept = (r.where(Q.in_years(F.col("year")))
             .join(F.broadcast(zips), r["incident_zip"] == zips["zip"])
             .select("year", "zip", "complaint_type"))
-    est = K.frequent_items(kept, ["year", "zip"], "complaint_type", epsilon)
+    est = K.frequent_items(kept, ["year", "zip"], "complaint_type", epsilon, 20)
     ranked = R.top_k(est.withColumnRenamed("n_estimate", "n"), ["year", "zip"],
                      [F.desc("n"), F.asc("complaint_type")], 3)
     wide = R.to_wide(ranked, ["year", "zip"], 3, "complaint_type", "n")

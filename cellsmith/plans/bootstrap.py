@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,8 +40,7 @@ def propose_terms(counts: DataFrame, terms: DataFrame, min_share: float = 0.5) -
                        prio[F.col("label")].cast("int").alias("priority"))
 
 
-def bootstrap(spark: SparkSession, counts: DataFrame, base: DataFrame,
-              max_rounds: int = 50) -> DataFrame:
+def bootstrap(spark: SparkSession, counts: DataFrame, base: DataFrame) -> DataFrame:
     """Rounds of ``propose_terms`` until a round adds nothing.
 
     Each round's dictionary is checkpointed so the plan stays one round
@@ -49,7 +50,7 @@ def bootstrap(spark: SparkSession, counts: DataFrame, base: DataFrame,
     counts = counts.persist()
     terms = base.select("term", "semantic_type", "priority").checkpoint()
     added = None
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
         new = propose_terms(counts, terms).persist()
         new_rows = new.checkpoint()
         new.unpersist()

@@ -7,6 +7,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from cellsmith.functions.text import file_dataset
 from cellsmith.operators import profile as P
@@ -122,8 +123,10 @@ def run_resume_job(spark: SparkSession, folder: str, profiles_dir: str, run_log_
     try:
         appended = spark.read.schema(RUN_LOG_SCHEMA).parquet(run_log_dir)
         log = base.unionByName(appended)
-    except Exception:  # no earlier appended runs yet
-        log = base
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log = base  # no earlier appended runs yet
     catalog = read_table(spark, folder, "dataset_catalog")
     lines = read_table(spark, folder, "source_lines")
     todo = [r["dataset"] for r in pending(catalog, lines, log).select("dataset").collect()]
@@ -255,5 +258,11 @@ def run_profile_corpus(spark: SparkSession, folder: str, out_dir: str) -> None:
         raise
     finally:
         finished = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rows = [(i + 1, d, started, finished, status) for i, d in enumerate(sorted(datasets))]
+        try:
+            last = spark.read.parquet(f"{out_dir}/runs").agg(F.max("run_id")).first()[0] or 0
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            last = 0
+        rows = [(last + i, d, started, finished, status) for i, d in enumerate(sorted(datasets), 1)]
         spark.createDataFrame(rows, RUN_LOG_SCHEMA).write.mode("append").parquet(f"{out_dir}/runs")

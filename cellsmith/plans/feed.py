@@ -18,7 +18,9 @@ def as_text(df: DataFrame, name: str) -> F.Column:
     dtype = df.schema[name].dataType.simpleString()
     c = F.col(name)
     if dtype.startswith("timestamp"):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        # the plain cast keeps the stored clock time; formatting would pass through the session's zone
+        text = c.cast("string")
+        return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
     return c.cast("string")
 
 

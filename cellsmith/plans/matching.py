@@ -10,10 +10,6 @@ from cellsmith.operators import matching as M
 from cellsmith.plans.semantic import dictionary
 from cellsmith.sources.tables import read_table
 
-# Prototypes are compiled into the scoring expression; beyond this many
-# labels the expression would grow too large to plan.
-MAX_PROTOTYPES = 4096
-
 
 def fuzzy_dictionary_matches(spark: SparkSession, folder: str, max_distance: int = 2) -> DataFrame:
     """Nearest dictionary term within ``max_distance`` edits for each extract
@@ -26,14 +22,10 @@ def fuzzy_dictionary_matches(spark: SparkSession, folder: str, max_distance: int
     return M.nearest_terms(values, terms, max_distance)
 
 
-def label_prototypes(embeddings: DataFrame) -> list:
+def label_prototypes(embeddings: DataFrame) -> DataFrame:
     """One prototype per label: the embedding of its lowest ``vec_id``."""
-    protos = (embeddings.where(F.col("label").isNotNull())
-              .groupBy("label").agg(F.min_by("embedding", "vec_id").alias("embedding")))
-    n = protos.count()
-    if n > MAX_PROTOTYPES:
-        raise ValueError(f"{n} labels exceed the {MAX_PROTOTYPES} prototypes scored per pass")
-    return sorted((r["label"], r["embedding"]) for r in protos.collect())
+    return (embeddings.where(F.col("label").isNotNull())
+            .groupBy("label").agg(F.min_by("embedding", "vec_id").alias("embedding")))
 
 
 def cosine_prototype_matches(spark: SparkSession, folder: str) -> DataFrame:

@@ -189,7 +189,8 @@ def label_agreement(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("true_type").isNotNull(),
                F.coalesce(F.col("manual_first") == F.col("true_type"), F.lit(False)))
         .alias("agrees_first"),
-        F.when(F.col("true_type").isNotNull(), F.array_contains("manual_all", F.col("true_type")))
+        F.when(F.col("true_type").isNotNull(),
+               F.coalesce(F.array_contains("manual_all", F.col("true_type")), F.lit(False)))
         .alias("agrees_any"))
 
 

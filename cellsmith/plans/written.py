@@ -2,8 +2,8 @@
 
 Several reports over the same delivered files need the same parse or the
 same typed value counts.  They are written to the shared checkpoint folder
-the first time and read back afterwards; the key is the set of input files
-(delivered files are treated as immutable) plus the build parameters.
+the first time and read back afterwards; the key covers the name, length and
+modification time of every input file, so replaced files are read anew.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellsmith.session import scratch_path
 
@@ -18,9 +19,16 @@ _WRITTEN: dict[tuple, str] = {}
 
 
 def files_key(spark: SparkSession, *tables: DataFrame) -> tuple:
-    """Session id and the sorted input files of ``tables``."""
-    return (spark.sparkContext.applicationId,) + tuple(
-        tuple(sorted(t.inputFiles())) for t in tables)
+    """Session id, and a digest of the input files of each table.
+
+    Reads no column data; only the digest of each table reaches the driver.
+    """
+    def digest(table: DataFrame) -> tuple:
+        file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        return tuple(table.select(file.alias("file")).distinct().agg(
+            F.count("file"), F.sum(F.col("file").cast("decimal(38,0)"))).first())
+
+    return spark.sparkContext.applicationId, *map(digest, tables)
 
 
 def reuse(spark: SparkSession, key: tuple, purpose: str,

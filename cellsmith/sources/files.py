@@ -19,8 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-EXTRACT_SCHEMA = "value string, n long"
-
 
 def read_dataset_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Lines of raw dataset files with their 1-based line numbers."""
@@ -42,31 +40,24 @@ def read_dataset_files(spark: SparkSession, paths: Sequence[str] | str) -> DataF
 
 
 def read_extract_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
-    """Column extract files as ``file_name, value, n`` (a missing count stays NULL)."""
-    return (spark.read.schema(EXTRACT_SCHEMA)
-            .option("sep", "\t").option("quote", '"').option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", "\u0000").option("emptyValue", "")
-            .csv(paths)
-            .select(F.col("_metadata.file_name").alias("file_name"),
-                    F.coalesce(F.col("value"), F.lit("")).alias("value"), "n"))
+    """Column extract files as ``file_name, value, n`` (a missing count stays NULL).
+
+    The count is what follows a line's last tab, if that is a whole number. A
+    value in double quotes loses them, and its doubled quotes become single ones.
+    An empty line is a blank value.
+    """
+    counted = r"^([\s\S]*)\t([0-9]*)\z"
+    line = F.col("line")
+    value = F.when(line.rlike(counted), F.regexp_extract(line, counted, 1)).otherwise(line)
+    quoted = F.col("value").rlike(r'^"[\s\S]*"\z') & (F.length("value") > 1)
+    return (spark.read.text(paths)
+            .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+            .select("file_name", value.alias("value"),
+                    F.regexp_extract(line, r"\t([0-9]+)\z", 1).try_cast("long").alias("n"))
+            .withColumn("value", F.when(quoted, F.replace(F.expr("substring(value, 2, length(value) - 2)"),
+                                                          F.lit('""'), F.lit('"'))).otherwise(F.col("value"))))
 
 
 def read_label_csv(spark: SparkSession, path: str) -> DataFrame:
     """The ground-truth sheet: ``file, true_type`` with a header."""
     return spark.read.option("header", True).schema("file string, true_type string").csv(path)
-
-
-def catalog_paths(catalog: DataFrame, root: str, suffix: str = ".tsv.gz") -> DataFrame:
-    """File path of every distinct catalogued dataset."""
-    return catalog.select("dataset").distinct().select(
-        "dataset", F.concat(F.lit(root), F.col("dataset"), F.lit(suffix)).alias("path"))
-
-
-def write_csv_report(df: DataFrame, out_dir: str, partition_by: str | None = None) -> None:
-    """UTF-8 CSV with a header, values written exactly (no trimming)."""
-    w = df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8") \
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.csv(out_dir)

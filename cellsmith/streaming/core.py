@@ -23,8 +23,8 @@ def table_stream(spark: SparkSession, folder: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    import os
-    if os.path.isdir(path):
+    files = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if files.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(files).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base)
 

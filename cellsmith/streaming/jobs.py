@@ -145,7 +145,9 @@ def stream_extract_histograms(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------- arrival lag
 
 def lag_counts(feed: DataFrame) -> DataFrame:
-    created = F.try_to_timestamp(F.col("created_date"), F.lit(CREATED_FORMAT))
+    """Copies per arrival day; creation times are readable with an upper-case AM or PM only."""
+    created = F.when(F.col("created_date").rlike(r"[AP]M\z"),
+                     F.try_to_timestamp(F.col("created_date"), F.lit(CREATED_FORMAT)))
     late = created < (F.col("received_at") - F.expr("INTERVAL 24 HOURS"))
     return feed.groupBy(F.to_date("received_at").alias("received_day")).agg(
         F.count(F.lit(1)).cast("long").alias("n_copies"),
@@ -200,31 +202,31 @@ def stream_watermarked_daily_counts(spark: SparkSession, folder: str) -> DataFra
 
 # ------------------------------------------------------ incremental profiles
 
+LINE_SCHEMA = "dataset string, line_no long, line string"
+
+
 def run_incremental_profiles(spark: SparkSession, source_folder: str, out_dir: str,
                              max_files_per_trigger: int | None = None) -> None:
-    """Profile each dataset once, in the batch that delivers its file.
+    """Keep one profile per dataset, replaced whenever more of its lines arrive.
 
-    A landed file carries whole datasets; lines of a dataset that was
-    already profiled are logged to ``out_dir/late_lines`` instead.
+    Arrived lines are stored by dataset under ``out_dir/lines``; each batch reads
+    back only the datasets it touches. A replayed batch rewrites its own lines and
+    the same profiles.
     """
     from cellsmith.plans.catalog import _Lines
 
     lines = table_stream(spark, source_folder, "source_lines", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        try:
-            done = spark.read.parquet(f"{out_dir}/profiles").select("dataset").distinct()
-        except AnalysisException:
-            done = None
-        fresh = batch if done is None else batch.join(done, "dataset", "left_anti")
-        if done is not None:
-            (batch.join(done, "dataset", "left_semi").write.mode("overwrite")
-             .parquet(f"{out_dir}/late_lines/batch={batch_id:012d}"))
-        profiles = _Lines(spark, fresh).profiles(5)
-        # Dynamic overwrite replaces only this batch's datasets, so a replay
-        # rewrites the same partitions and earlier profiles stay untouched.
-        (profiles.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("dataset").parquet(f"{out_dir}/profiles"))
+        (batch.repartition("dataset").write.mode("overwrite").partitionBy("dataset")
+         .parquet(f"{out_dir}/lines/batch={batch_id:012d}"))
+        stored = spark.read.schema(f"{LINE_SCHEMA}, batch string").parquet(f"{out_dir}/lines")
+        touched = stored.where(F.col("batch") == f"{batch_id:012d}").select("dataset").distinct()
+        known = (stored.join(touched, "dataset", "left_semi").select("dataset", "line_no", "line")
+                 .dropDuplicates(["dataset", "line_no"]))
+        # Dynamic overwrite replaces the profiles of these datasets only.
+        (_Lines(spark, known).profiles(5).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("dataset").parquet(f"{out_dir}/profiles"))
 
     run_to_end(lines.writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
 

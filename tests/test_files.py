@@ -43,9 +43,11 @@ def test_extract_files(spark):
     d = tempfile.mkdtemp(prefix="extracts-")
     p = os.path.join(d, "cccc-0003.Street.Name.txt.gz")
     with gzip.open(p, "wt", encoding="utf-8") as f:
-        f.write('MAIN ST\t12\n"a ""quoted"" value"\t3\n\t4\nno count\n')
-    rows = sorted(tuple(r) for r in read_extract_files(spark, p).collect())
+        f.write('MAIN ST\t12\n"a ""quoted"" value"\t3\n\t4\nno count\n\nx\ty\t5\n')
+    rows = sorted((tuple(r) for r in read_extract_files(spark, p).collect()), key=str)
     assert rows == sorted([("cccc-0003.Street.Name.txt.gz", "MAIN ST", 12),
                            ("cccc-0003.Street.Name.txt.gz", 'a "quoted" value', 3),
                            ("cccc-0003.Street.Name.txt.gz", "", 4),
-                           ("cccc-0003.Street.Name.txt.gz", "no count", None)])
+                           ("cccc-0003.Street.Name.txt.gz", "no count", None),
+                           ("cccc-0003.Street.Name.txt.gz", "", None),
+                           ("cccc-0003.Street.Name.txt.gz", "x\ty", 5)], key=str)

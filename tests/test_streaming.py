@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -34,9 +35,9 @@ def arrivals(sf001):
     live = tempfile.mkdtemp(prefix="arrivals-live-")
     files = _split(sf001, "service_requests", stage, 3, order="received_at")
     # The schema probe reads <name>.parquet, so keep the first part under that name too.
-    os.link(files[0], os.path.join(live, "service_requests.parquet"))
+    shutil.copy(files[0], os.path.join(live, "service_requests.parquet"))
     for f in files[1:2]:
-        os.link(f, os.path.join(live, os.path.basename(f)))
+        shutil.copy(f, os.path.join(live, os.path.basename(f)))
     return stage, live, files
 
 
@@ -44,7 +45,7 @@ def test_upsert_survives_restart(spark, sf001, arrivals):
     stage, live, files = arrivals
     out = tempfile.mkdtemp(prefix="upsert-out-")
     jobs.run_request_upsert(spark, live, out, max_files_per_trigger=1)
-    os.link(files[2], os.path.join(live, os.path.basename(files[2])))
+    shutil.copy(files[2], os.path.join(live, os.path.basename(files[2])))
     store = jobs.run_request_upsert(spark, live, out, max_files_per_trigger=1)
     got = store.current().select(*complaints.current_requests(spark, sf001).columns)
     assert as_bag(got.collect()) == as_bag(complaints.service_request_current(spark, sf001).collect())
@@ -54,7 +55,7 @@ def test_borough_top_survives_restart(spark, sf001, arrivals):
     stage, live, files = arrivals
     out = tempfile.mkdtemp(prefix="top-out-")
     jobs.run_borough_top_complaints(spark, live, out, max_files_per_trigger=1)
-    os.link(files[2], os.path.join(live, os.path.basename(files[2])))
+    shutil.copy(files[2], os.path.join(live, os.path.basename(files[2])))
     jobs.run_borough_top_complaints(spark, live, out, max_files_per_trigger=1)
     got = spark.read.parquet(f"{out}/report")
     want = complaints.complaint_top5_by_borough_year(spark, sf001)
@@ -65,7 +66,7 @@ def test_arrival_lag_equals_whole_table(spark, sf001, arrivals):
     stage, live, files = arrivals
     out = tempfile.mkdtemp(prefix="lag-out-")
     jobs.run_arrival_lag(spark, live, out, max_files_per_trigger=1)
-    os.link(files[2], os.path.join(live, os.path.basename(files[2])))
+    shutil.copy(files[2], os.path.join(live, os.path.basename(files[2])))
     jobs.run_arrival_lag(spark, live, out, max_files_per_trigger=1)
     got = spark.read.parquet(f"{out}/lag")
     from cellsmith.sources.tables import read_table
@@ -76,8 +77,8 @@ def test_arrival_lag_equals_whole_table(spark, sf001, arrivals):
 def test_extract_histograms_equal_batch(spark, sf001):
     live = tempfile.mkdtemp(prefix="extracts-live-")
     files = _split(sf001, "column_extracts", live, 2)
-    os.link(files[0], os.path.join(live, "column_extracts.parquet"))
-    os.link(os.path.join(sf001, "vocabulary.parquet"), os.path.join(live, "vocabulary.parquet"))
+    shutil.copy(files[0], os.path.join(live, "column_extracts.parquet"))
+    shutil.copy(os.path.join(sf001, "vocabulary.parquet"), os.path.join(live, "vocabulary.parquet"))
     os.remove(files[0])
     out = tempfile.mkdtemp(prefix="extracts-out-")
     jobs.run_extract_histograms(spark, live, out, max_files_per_trigger=1)
@@ -87,11 +88,15 @@ def test_extract_histograms_equal_batch(spark, sf001):
 
 
 def test_incremental_profiles_equal_batch(spark, sf001):
-    live = tempfile.mkdtemp(prefix="lines-live-")
-    os.link(os.path.join(sf001, "source_lines.parquet"), os.path.join(live, "source_lines.parquet"))
+    """Lines of one dataset arrive in several files, with a restart between."""
+    live, stage = tempfile.mkdtemp(prefix="lines-live-"), tempfile.mkdtemp(prefix="lines-stage-")
+    files = _split(sf001, "source_lines", stage, 3, order="line_no")
+    shutil.copy(files[0], os.path.join(live, "source_lines.parquet"))
     out = tempfile.mkdtemp(prefix="profiles-out-")
     jobs.run_incremental_profiles(spark, live, out)
-    jobs.run_incremental_profiles(spark, live, out)
+    for path in files[1:]:
+        shutil.copy(path, os.path.join(live, os.path.basename(path)))
+    jobs.run_incremental_profiles(spark, live, out, max_files_per_trigger=1)
     got = spark.read.parquet(f"{out}/profiles").select(
         "dataset", "position", "column_name", "n_non_empty", "n_empty", "n_distinct",
         "is_key", "frequent_values")
