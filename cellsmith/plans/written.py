@@ -31,6 +31,11 @@ def files_key(spark: SparkSession, *tables: DataFrame) -> tuple:
     return spark.sparkContext.applicationId, *map(digest, tables)
 
 
+def forget_written() -> None:
+    """Make the next reports build their intermediate tables anew."""
+    _WRITTEN.clear()
+
+
 def reuse(spark: SparkSession, key: tuple, purpose: str,
           build: Callable[[], DataFrame]) -> DataFrame:
     """Read the table written for ``key``, writing it with ``build`` first
