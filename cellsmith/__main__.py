@@ -3,6 +3,12 @@
     spark-submit --py-files cellsmith.zip -m cellsmith <job> <tables> <out_dir>
     spark-submit --py-files cellsmith.zip -m cellsmith report <name> <tables> <out_dir>
 
+``import-datasets``, ``import-extracts`` and ``import-labels`` fill the tables from
+delivered files: the first argument is then the delivery (a folder with dataset files
+and their list ``datasets.tsv``, a folder of column extracts, or a label sheet) and the
+second the folder of tables. They return 1 when an extract can't be read; unreadable
+dataset files are noted in the table ``run_log``.
+
 Jobs that write files (``profile-corpus``, ``resume``, ``yearly-reports``,
 ``zip-reports``, ``labelling-sheet``, ``semantic-results``, ``quarantine``)
 write below ``out_dir``; ``report`` writes any report as Parquet.
@@ -17,7 +23,7 @@ def main(argv: list[str]) -> int:
     if len(argv) < 3:
         print(__doc__)
         return 2
-    from cellsmith.plans import catalog, complaints, semantic
+    from cellsmith.plans import catalog, complaints, delivery, semantic
     from cellsmith.plans.registry import REPORTS
     from cellsmith.session import build_session
 
@@ -31,7 +37,13 @@ def main(argv: list[str]) -> int:
         return 0
     folder, out = argv[1], argv[2]
     spark = build_session()
-    if job == "profile-corpus":
+    if job == "import-datasets":
+        delivery.import_dataset_files(spark, f"{folder}/datasets.tsv", folder, out)
+    elif job == "import-extracts":
+        return int(bool(delivery.import_extract_files(spark, folder, out)))
+    elif job == "import-labels":
+        delivery.import_labels(spark, folder, out)
+    elif job == "profile-corpus":
         catalog.run_profile_corpus(spark, folder, out)
     elif job == "resume":
         catalog.run_resume_job(spark, folder, f"{out}/profiles", f"{out}/runs")

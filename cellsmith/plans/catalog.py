@@ -18,7 +18,23 @@ from cellsmith.sources.tables import read_table
 
 RUN_LOG_SCHEMA = "run_id bigint, dataset string, started_at timestamp_ntz, " \
                  "finished_at timestamp_ntz, status string"
-SUCCEEDED = "succeeded"
+SUCCEEDED, FAILED = "succeeded", "failed"
+
+
+def record_runs(spark: SparkSession, path: str, outcomes: dict[str, str], started: _dt.datetime) -> None:
+    """Append one run per dataset and status to a Parquet run log, with new run ids.
+
+    The log is created if it is missing, even without outcomes.
+    """
+    finished = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    try:
+        last = spark.read.schema(RUN_LOG_SCHEMA).parquet(path).agg(F.max("run_id")).first()[0] or 0
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = 0
+    rows = [(last + i, d, started, finished, outcomes[d]) for i, d in enumerate(sorted(outcomes), 1)]
+    spark.createDataFrame(rows, RUN_LOG_SCHEMA).write.mode("append").parquet(path)
 
 
 def run_summary(run_log: DataFrame) -> DataFrame:
@@ -138,7 +154,7 @@ def run_resume_job(spark: SparkSession, folder: str, profiles_dir: str, run_log_
     try:
         profiles.write.mode("append").partitionBy("dataset").parquet(profiles_dir)
     except Exception:
-        status = "failed"
+        status = FAILED
     finished = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     next_id = log.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0] + 1
     rows = [(next_id + i, d, started, finished, status) for i, d in enumerate(sorted(todo))]
@@ -254,15 +270,7 @@ def run_profile_corpus(spark: SparkSession, folder: str, out_dir: str) -> None:
         corpus.parsed.ragged().write.mode("overwrite").parquet(f"{out_dir}/problems")
         write_profile_documents(profile_documents(corpus), f"{out_dir}/documents")
     except Exception:
-        status = "failed"
+        status = FAILED
         raise
     finally:
-        finished = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        try:
-            last = spark.read.parquet(f"{out_dir}/runs").agg(F.max("run_id")).first()[0] or 0
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            last = 0
-        rows = [(last + i, d, started, finished, status) for i, d in enumerate(sorted(datasets), 1)]
-        spark.createDataFrame(rows, RUN_LOG_SCHEMA).write.mode("append").parquet(f"{out_dir}/runs")
+        record_runs(spark, f"{out_dir}/runs", dict.fromkeys(datasets, status), started)
