@@ -1,11 +1,10 @@
 """Approximate string matching against a dictionary, and cosine scoring.
 
-Fuzzy matching uses deletion neighbourhoods: if two strings are within edit
-distance ``d``, deleting at most ``d`` characters from each yields a common
-string.  Both sides are expanded into their deletion variants, joined on the
-variant (the dictionary side is small and broadcast after a size check), and
-the candidate pairs are verified with Spark's thresholded ``levenshtein``.
-The result is exact, and no value is compared with every term.
+Fuzzy matching cuts each dictionary term into one piece more than the edits allowed,
+so every match contains one piece unchanged, moved by no more places than there are
+edits.  Values are joined on such pieces (the dictionary side is small and broadcast
+after a size check), and the candidates are verified with Spark's thresholded
+``levenshtein``.  The result is exact, and no value is compared with every term.
 """
 
 from __future__ import annotations
@@ -20,22 +19,32 @@ from pyspark.sql import functions as F
 from cellsmith.operators.joins import sized_broadcast
 
 
-def deletion_variants(df: DataFrame, col: str, max_deletions: int) -> DataFrame:
-    """Add ``variant``: every string obtained by deleting up to
-    ``max_deletions`` characters (code points) from ``col``."""
-    cur = df.withColumn("variant", F.col(col))
-    out = cur
-    for _ in range(max_deletions):
-        s = F.col("variant")
-        deleted = F.transform(F.sequence(F.lit(1), F.greatest(F.length(s), F.lit(1))),
-                              lambda i: F.concat(F.substring(s, F.lit(1), i - 1),
-                                                 F.substring(s, i + 1, F.lit(1 << 30))))
-        cur = (cur.where(F.length(s) > 0)
-               .select(*[c for c in cur.columns if c != "variant"],
-                       F.explode(deleted).alias("variant"))
-               .distinct())
-        out = out.unionByName(cur)
-    return out.distinct()
+def _piece(size: Column, piece: Column, n_pieces: int) -> tuple[Column, Column]:
+    """Start (from 0) and length of a piece of a term with ``size`` characters."""
+    start = F.floor(size * piece / n_pieces).cast("int")
+    return start, F.floor(size * (piece + 1) / n_pieces).cast("int") - start
+
+
+def term_pieces(terms: DataFrame, max_distance: int) -> DataFrame:
+    """``term`` with its pieces as rows: size of the term, piece number and characters."""
+    rows = terms.select("term", F.length("term").alias("size"),
+                        F.explode(F.sequence(F.lit(0), F.lit(max_distance))).alias("piece"))
+    start, length = _piece(F.col("size"), F.col("piece"), max_distance + 1)
+    return rows.select("term", "size", "piece", F.substring("term", start + 1, length).alias("characters"))
+
+
+def value_pieces(values: DataFrame, max_distance: int) -> DataFrame:
+    """``value`` with the places where a matching term's piece could stand in it."""
+    own = F.length("value")
+    moves = F.sequence(F.lit(-max_distance), F.lit(max_distance))
+    rows = values.select("value", F.explode(F.sequence(F.greatest(own - max_distance, F.lit(0)),
+                                                       own + max_distance)).alias("size"))
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(max_distance))).alias("piece"))
+    start, length = _piece(F.col("size"), F.col("piece"), max_distance + 1)
+    places = F.filter(F.transform(moves, lambda move: start + move),
+                      lambda place: (place >= 0) & (place + length <= own))
+    found = F.array_distinct(F.transform(places, lambda place: F.substring("value", place + 1, length)))
+    return rows.select("value", "size", "piece", F.explode(found).alias("characters"))
 
 
 def nearest_terms(values: DataFrame, terms: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -47,11 +56,10 @@ def nearest_terms(values: DataFrame, terms: DataFrame, max_distance: int = 2) ->
     """
     max_len = terms.agg(F.max(F.length("term"))).first()[0] or 0
     vals = values.where(F.length("value") <= max_len + max_distance)
-    tv = sized_broadcast(deletion_variants(terms.select("term"), "term", max_distance))
-    vv = deletion_variants(vals.select("value"), "value", max_distance)
-    pairs = vv.join(tv, "variant").select("value", "term").distinct()
+    pieces = sized_broadcast(term_pieces(terms.select("term"), max_distance))
+    pairs = value_pieces(vals.select("value"), max_distance).join(pieces, ["size", "piece", "characters"])
     dist = F.levenshtein(F.col("value"), F.col("term"), max_distance)
-    scored = pairs.withColumn("distance", dist).where(F.col("distance") >= 0)
+    scored = pairs.select("value", "term", dist.alias("distance")).where(F.col("distance") >= 0)
     best = scored.groupBy("value").agg(F.min(F.struct("distance", "term")).alias("_b"))
     return (best.select("value", F.col("_b.term").alias("term"),
                         F.col("_b.distance").cast("int").alias("distance"))
