@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellsmith.llm.texts import SLICE_BYTES, SequenceHashes, mix
+from cellsmith.llm.texts import SequenceHashes, mix
 
 CONTEXT = 7
 MAX_PIECES = 64
+#: Text hashed at once; a longer single text is hashed whole. Each of its bytes takes several 8-byte numbers.
+SLICE_BYTES = 1 << 20
 ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 
 
