@@ -57,10 +57,6 @@ class ParsedDatasets:
         self.records = (records.where(F.col("record_no") > 0)
                         .withColumn("is_header_copy", F.col("fields") == F.col("header")))
 
-    @property
-    def all_records(self) -> DataFrame:
-        return self._all
-
     def restrict(self, datasets: DataFrame) -> "ParsedDatasets":
         """The same parse limited to ``datasets`` (a ``dataset`` column)."""
         return ParsedDatasets(None, records=self._all.join(datasets, "dataset", "left_semi"))

@@ -25,8 +25,10 @@ lines:
 4. Lines join their chunk row (both sides keyed by dataset and chunk, so no
    key holds more than one chunk of lines) and pick the matching hypothesis.
 
-Lines that form a record on their own, the vast majority, never shuffle
-again; only lines of records spanning several lines are grouped.
+The lines with the results of step 2, and the chunk table, are written to
+shared storage, so the window passes run once however often later steps read
+the lines.  Lines that form a record on their own, the vast majority, never
+shuffle again; only lines of records spanning several lines are grouped.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellsmith.operators.joins import sized_broadcast
+from cellsmith.sources.tables import stored
 
 # Smallest chunk, in lines.  A chunk is sorted and scanned by one task; Spark
 # keeps a window partition in memory up to
@@ -131,7 +134,7 @@ def line_states(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
         running += [F.sum(is_start).over(w_upto).alias(f"_n{s}"),
                     F.max(F.when(is_start == 1, F.col("line_no"))).over(w_upto).alias(f"_l{s}"),
                     F.when(F.col(f"_in{s}") == 0, F.col("f0")).otherwise(F.col("f1")).alias(f"_e{s}")]
-    scan = scan.select("*", *running).drop("_nots", "_last_v")
+    scan = stored(scan.select("*", *running).drop("_nots", "_last_v", "f0", "f1"), "line-scan")
 
     # Per-chunk summary under both hypotheses: its last line carries the
     # totals because the sums above run up to the current row.
@@ -139,7 +142,7 @@ def line_states(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
     chunks = (scan.groupBy("dataset", "chunk").agg(F.max(last).alias("s"))
               .select("dataset", "chunk", *[F.col(f"s.{c}").alias(c)
                                             for c in ("_e0", "_e1", "_n0", "_n1", "_l0", "_l1")]))
-    chunks = resolve_chunk_states(chunks)
+    chunks = stored(resolve_chunk_states(chunks), "chunk-states")
 
     joined = scan.join(chunks, ["dataset", "chunk"])
     pick = lambda name: F.when(F.col("_S") == 0, F.col(f"{name}0")).otherwise(F.col(f"{name}1"))
@@ -197,9 +200,3 @@ def assemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -
     fields = split_record(F.col("text"))
     return records.select("dataset", "chunk", "record_no", "first_line_no",
                           F.size(fields).cast("int").alias("n_fields"), fields.alias("fields"))
-
-
-def split_unquoted(lines: DataFrame) -> DataFrame:
-    """Split lines on every tab with quotes as ordinary characters."""
-    fields = F.split(F.coalesce("line", F.lit("")), "\t", -1)
-    return lines.select("dataset", "line_no", "line", fields.alias("fields"))
