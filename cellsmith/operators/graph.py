@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellsmith.session import checkpoint_root
+from cellsmith.sources.tables import stored
 
 
 def one_edit_links(forms: DataFrame, keys: Sequence[str], form: str = "form") -> DataFrame:
@@ -43,33 +43,33 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     Alternates two steps until the links stay the same, which takes a number of
     rounds that grows with the logarithm of the longest chain: each node first
     links its larger neighbours, then its smaller ones, to the smallest node it
-    knows. Components end as stars around their smallest node. Every round is
-    checkpointed to the shared checkpoint folder. Returns ``keys, node, component``.
+    knows. Components end as stars around their smallest node. The links of every
+    round are written to shared storage. Returns ``keys, node, component``.
     """
     keys = list(keys)
-    checkpoint_root(spark)
 
-    def smallest(links: DataFrame) -> DataFrame:
-        """Links (src, dst) with ``m``, the smallest of src and all its dst."""
-        least = links.groupBy(*keys, "src").agg(F.min("dst").alias("m"))
-        return links.join(least, [*keys, "src"]).withColumn("m", F.least("src", "m"))
+    def reversed_(links: DataFrame) -> DataFrame:
+        return links.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst"))
 
-    def pairs(links: DataFrame, *ends: tuple[str, str]) -> DataFrame:
-        """One row per link and pair of columns, without loops and repeats."""
-        return (links.select(*keys, F.explode(F.array(*(
-                    F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in ends))).alias("e"))
-                .select(*keys, "e.src", "e.dst").where("src != dst").distinct())
+    def least(links: DataFrame) -> DataFrame:
+        return links.groupBy(*keys, "src").agg(F.min("dst").alias("m"))
 
     def state(links: DataFrame):
         return links.agg(F.count("*"), F.sum(F.xxhash64(*keys, "src", "dst").cast("decimal(38,0)"))).first()
 
-    links = pairs(edges.select(*keys, F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")),
-                  ("src", "dst")).checkpoint()
+    # every link leads from a larger node to a smaller one
+    links = stored(edges.where("src != dst").select(
+        *keys, F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(), "graph-links")
     before = state(links)
     while before[0]:
-        larger = smallest(pairs(links, ("src", "dst"), ("dst", "src"))).where("dst > src")
-        links = pairs(larger, ("dst", "m"))
-        links = pairs(smallest(links), ("dst", "m"), ("src", "m")).checkpoint()
+        back = reversed_(links)
+        links = (back.join(least(links.unionByName(back)), [*keys, "src"])
+                 .select(*keys, F.col("dst").alias("src"), F.least("src", "m").alias("dst")))
+        smallest = least(links)
+        links = (links.join(smallest, [*keys, "src"]).where("dst != m")
+                 .select(*keys, F.col("dst").alias("src"), F.col("m").alias("dst"))
+                 .unionByName(smallest.withColumnRenamed("m", "dst")))
+        links = stored(links.distinct(), "graph-links")
         after = state(links)
         if after == before:
             break
