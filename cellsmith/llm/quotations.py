@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellsmith.llm.written import written
+from cellsmith.sources.tables import stored
 
 _MARKS = r"^((?:>[ \t]?)*)"
 _INTRODUCTION = r"^On .{1,200} wrote:\s*$"
@@ -76,12 +76,12 @@ def conversations_from_quotes(messages: DataFrame, message_id: str = "message_id
     """
     messages = (messages.where(F.col(message_id).isNotNull())
                 .groupBy(F.col(message_id).cast("long").alias("message_id")).agg(F.min(text).alias("text")))
-    links = link_quotations(written(passages(messages), "passages"))
+    links = link_quotations(stored(passages(messages), "passages"))
     quoted = links.groupBy("message_id").agg(F.count("*").alias("n_quotes"))
     parents = (links.where("level = 1").groupBy("message_id", "source_id").agg(F.count("*").alias("n"))
                .groupBy("message_id").agg(F.max(F.struct("n", "source_id")).source_id.alias("parent_id")))
     # every message points to an ancestor; each round doubles how far it looks
-    tree = written(messages.select("message_id").join(parents, "message_id", "left").select(
+    tree = stored(messages.select("message_id").join(parents, "message_id", "left").select(
         "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("root"),
         F.when(F.col("parent_id").isNull(), 0).otherwise(1).cast("long").alias("depth")), "replies")
     while True:
@@ -89,7 +89,7 @@ def conversations_from_quotes(messages: DataFrame, message_id: str = "message_id
                                                F.col("depth").alias("more"))
         if tree.join(above, "root", "left_semi").isEmpty():
             break
-        tree = written(tree.join(above, "root", "left").select(
+        tree = stored(tree.join(above, "root", "left").select(
             "message_id", "parent_id", F.coalesce("higher", "root").alias("root"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "replies")
     return (messages.join(tree, "message_id").join(quoted, "message_id", "left")

@@ -14,8 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellsmith.llm.written import written
-from cellsmith.sources.tables import read_table
+from cellsmith.sources.tables import read_table, stored
 
 #: Repeated runs with fewer characters are left alone: short lines repeat by chance.
 LEAST_CHARS = 50
@@ -37,7 +36,7 @@ def repeated_runs(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     The first copy, by doc_id and line, always stays.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    level = written(_repeated(lines.select("doc_id", "pos", F.xxhash64("line").alias("name"),
+    level = stored(_repeated(lines.select("doc_id", "pos", F.xxhash64("line").alias("name"),
                                            F.length("line").cast("long").alias("chars"))), "line-runs")
     length, found = 1, []
     while not level.isEmpty():
@@ -45,7 +44,7 @@ def repeated_runs(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
                      .select("doc_id", "pos", F.lit(length).alias("length")))
         second = level.select("doc_id", (F.col("pos") - length).alias("pos"), F.col("name").alias("name2"),
                               F.col("chars").alias("chars2"))
-        level = written(_repeated(level.join(second, ["doc_id", "pos"]).select(
+        level = stored(_repeated(level.join(second, ["doc_id", "pos"]).select(
             "doc_id", "pos", F.xxhash64("name", "name2").alias("name"),
             (F.col("chars") + F.col("chars2")).alias("chars"))), "line-runs")
         length *= 2

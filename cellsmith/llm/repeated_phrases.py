@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsmith.llm.texts import SequenceHashes, hash_words, mix, split_words, text_slices
-from cellsmith.llm.written import written
-from cellsmith.sources.tables import read_table
+from cellsmith.sources.tables import read_table, stored
 
 WINDOW = 35
 ANCHOR_WORDS = 6
@@ -150,7 +149,7 @@ def remove_repeated_phrases(docs: DataFrame) -> DataFrame:
     anchors = (spans.groupBy("anchor")
                .agg(F.count("*").alias("copies"), (F.min("whole") != F.max("whole")).alias("mixed"))
                .where("copies > 1").select("anchor", "mixed"))
-    spans = written(spans.join(anchors, "anchor").select("doc_id", "start", "n", "mixed"), "phrase-spans")
+    spans = stored(spans.join(anchors, "anchor").select("doc_id", "start", "n", "mixed"), "phrase-spans")
 
     blocks = docs.select(block, "doc_id", "text").groupBy("block")
     mixed = spans.where("mixed").select(block, "doc_id", "start", "n")

@@ -18,8 +18,7 @@ from cellsmith.llm.contamination import find_leaks
 from cellsmith.llm.language_mix import UNDETERMINED, identify, learn_languages
 from cellsmith.llm.repeated_lines import delete_repeated_lines
 from cellsmith.llm.similar_sets import similar_documents
-from cellsmith.llm.written import written
-from cellsmith.sources.tables import read_table
+from cellsmith.sources.tables import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -66,5 +65,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
     return docs
