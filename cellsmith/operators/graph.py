@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellsmith.sources.tables import stored
+from cellsmith.session import checkpoint_root
 
 
 def one_edit_links(forms: DataFrame, keys: Sequence[str], form: str = "form") -> DataFrame:
@@ -43,10 +43,11 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     Alternates two steps until the links stay the same, which takes a number of
     rounds that grows with the logarithm of the longest chain: each node first
     links its larger neighbours, then its smaller ones, to the smallest node it
-    knows. Components end as stars around their smallest node. The links of every
-    round are written to shared storage. Returns ``keys, node, component``.
+    knows. Components end as stars around their smallest node. Every round is
+    checkpointed to the shared checkpoint folder. Returns ``keys, node, component``.
     """
     keys = list(keys)
+    checkpoint_root(spark)
 
     def reversed_(links: DataFrame) -> DataFrame:
         return links.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst"))
@@ -58,8 +59,8 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         return links.agg(F.count("*"), F.sum(F.xxhash64(*keys, "src", "dst").cast("decimal(38,0)"))).first()
 
     # every link leads from a larger node to a smaller one
-    links = stored(edges.where("src != dst").select(
-        *keys, F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(), "graph-links")
+    links = edges.where("src != dst").select(
+        *keys, F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
     before = state(links)
     while before[0]:
         back = reversed_(links)
@@ -69,7 +70,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         links = (links.join(smallest, [*keys, "src"]).where("dst != m")
                  .select(*keys, F.col("dst").alias("src"), F.col("m").alias("dst"))
                  .unionByName(smallest.withColumnRenamed("m", "dst")))
-        links = stored(links.distinct(), "graph-links")
+        links = links.distinct().checkpoint()
         after = state(links)
         if after == before:
             break
