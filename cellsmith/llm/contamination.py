@@ -1,13 +1,14 @@
-"""Benchmark items that leaked into documents, found by rare n-grams and local alignment.
+"""Benchmark items that leaked into documents, found by n-grams and local alignment.
 
-Word n-grams of the items seed the search. Seeds that are frequent for their
-item say little and are dropped; around the others, Smith-Waterman alignment of
+Word n-grams of the items seed the search. Around them, Smith-Waterman alignment of
 the item with the document's words scores verbatim, edited and paraphrased copies.
+Frequent seeds count like rare ones, because many copies of an item make its own
+seeds frequent; places with too few of the item's words are left out instead.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,6 @@ from cellsmith.llm.texts import SequenceHashes, hash_words, text_slices
 from cellsmith.sources.tables import read_table
 
 SEED_WORDS = 4
-#: A seed may be found in this many times the documents of its item's rarest seed.
-RARE_FACTOR = 10
 #: Share of an item's best possible alignment score from which a document counts as leaking it.
 LEAK_SCORE = 0.6
 #: Items held in memory at once; more items take further passes over the documents.
@@ -55,12 +54,14 @@ class Items:
 
     def __init__(self, rows: list[tuple[int, str | None]]) -> None:
         self.words = {}
+        self.counts = {}
         places = defaultdict(list)
         for item, text in rows:
             words = hash_words(np.array([*fold_words(text), b""], object)[:-1])
             if not len(words):
                 continue
             self.words[item] = words
+            self.counts[item] = np.unique(words, return_counts=True)
             width = min(SEED_WORDS, len(words))
             for offset, seed in enumerate(SequenceHashes(words).windows(width).tolist()):
                 places[width, seed].append((item, offset))
@@ -68,9 +69,15 @@ class Items:
                       for width in {w for w, _ in places}}
         self.places = dict(places)
 
+    def shared(self, item: int, words: np.ndarray) -> int:
+        """How many words of the item are among these, repeated ones as often as in both."""
+        own, counts = self.counts[item]
+        at = np.minimum(np.searchsorted(own, words), len(own) - 1)
+        return int(np.minimum(np.bincount(at[own[at] == words], minlength=len(own)), counts).sum())
+
 
 def _candidates(batch: pa.RecordBatch, items: Items, doc_id: str, text: str):
-    """Per document, item and place: the seeds found and the document's words around them."""
+    """Per document, item and place with seeds: the document's words around them."""
     texts = [fold_words(t) for t in batch.column(text).cast(pa.large_binary()).to_pylist()]
     counts = np.fromiter(map(len, texts), np.int64, len(texts))
     words = np.empty(counts.sum(), object)
@@ -87,20 +94,19 @@ def _candidates(batch: pa.RecordBatch, items: Items, doc_id: str, text: str):
         for place, doc in zip(at[inside].tolist(), owner[inside].tolist()):
             seed = int(grams[place])
             for item, offset in items.places[width, seed]:
-                found[doc, item].append((place - offset, seed))
+                found[doc, item].append(place - offset)
     for (doc, item), hits in found.items():
         hits.sort()
         length = len(items.words[item])
         low, high = int(ends[doc] - counts[doc]), int(ends[doc])
-        group: list[tuple[int, int]] = []
+        group: list[int] = []
         for hit in [*hits, None]:
-            if group and (hit is None or hit[0] - group[-1][0] > length):
-                start = max(low, group[0][0] - length // 2)
-                end = min(high, group[-1][0] + length + length // 2)
-                yield (batch.column(doc_id)[doc].as_py(), item, sorted({s - (1 << 63) for _, s in group}),
-                       hashes[start:end].view(np.int64))
+            if group and (hit is None or hit - group[-1] > length):
+                start = max(low, group[0] - length // 2)
+                end = min(high, group[-1] + length + length // 2)
+                yield batch.column(doc_id)[doc].as_py(), item, hashes[start:end]
                 group = []
-            if hit:
+            if hit is not None:
                 group.append(hit)
 
 
@@ -130,41 +136,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 def _leaks_of(docs: DataFrame, items: Items, least: float) -> DataFrame:
     def search(batches):
         for batch in text_slices(batches):
-            rows = list(_candidates(batch, items, "doc_id", "text"))
-            for i in range(0, len(rows), 5000):
-                columns = list(zip(*rows[i : i + 5000]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                     pa.array(columns[2], pa.list_(pa.int64())), pa.array(columns[3], pa.list_(pa.int64()))],
-                    ["doc_id", "item_id", "seeds", "words"])
-
-    def score(batches):
-        for batch in batches:
             out = []
-            for row in batch.to_pylist():
-                item = items.words[row["item_id"]]
-                words = np.array(row["words"], np.int64).view(np.uint64)
-                shared = (Counter(item.tolist()) & Counter(words.tolist())).total()
-                if shared >= least * len(item):  # else no alignment can score enough
-                    out.append((row["doc_id"], row["item_id"], align(item, words)))
+            for doc, item, words in _candidates(batch, items, "doc_id", "text"):
+                own = items.words[item]
+                if items.shared(item, words) >= least * len(own):  # else no alignment can score enough
+                    score = align(own, words)
+                    if score >= least:
+                        out.append((doc, item, score))
             yield pa.RecordBatch.from_pydict(
                 {"doc_id": [r[0] for r in out], "item_id": [r[1] for r in out], "score": [r[2] for r in out]},
                 pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64())]))
 
-    found = docs.mapInArrow(search, "doc_id long, item_id long, seeds array<long>, words array<long>")
-    spread = (found.select("item_id", F.explode("seeds").alias("seed"))
-              .groupBy("item_id", "seed").agg(F.count("*").alias("n")))
-    # at most as many rows as the block's items have words
-    counted = spread.toPandas()
-    limit = counted.groupby("item_id")["n"].transform("min") * RARE_FACTOR
-    rare = {item: set(rows["seed"]) for item, rows in counted[counted["n"] <= limit].groupby("item_id")}
-
-    @F.arrow_udf("boolean")
-    def is_seeded(item: pa.Array, seeds: pa.Array) -> pa.Array:
-        return pa.array([not rare[i].isdisjoint(s) for i, s in zip(item.to_pylist(), seeds.to_pylist())])
-
-    return (found.where(is_seeded("item_id", "seeds")).select("doc_id", "item_id", "words")
-            .mapInArrow(score, "doc_id long, item_id long, score double").where(F.col("score") >= least))
+    return docs.mapInArrow(search, "doc_id long, item_id long, score double")
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,6 +34,17 @@ def test_copies_and_clean_documents(spark, monkeypatch):
     assert all(r.score == 1 for r in rows if r.doc_id % 3 == 1)
 
 
+def test_many_equally_edited_copies(spark):
+    """Made-up documents: 1,000 hold an item with the same word changed, one holds it exactly."""
+    item = [f"w{i}" for i in range(20)]
+    edited = item[:10] + ["other"] + item[11:]
+    docs = [(i, f"before{i} {' '.join(edited if i else item)} after{i}") for i in range(1001)]
+    rows = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                      spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id for r in rows} == set(range(1001))
+    assert [r.doc_id for r in rows if r.score == 1] == [0]
+
+
 def test_empty_tables(spark, odd):
     docs, items = (spark.read.parquet(f"{odd}/{name}.parquet") for name in ("documents", "benchmark"))
     assert find_leaks(docs.limit(0), items).count() == find_leaks(docs, items.limit(0)).count() == 0
