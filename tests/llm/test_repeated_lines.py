@@ -10,8 +10,7 @@ from cellsmith.llm.repeated_lines import delete_repeated_lines
 def plain(docs: dict[int, str | None], least: int) -> dict[int, tuple[str | None, int]]:
     lines = {i: t.split("\n") for i, t in sorted(docs.items()) if t is not None}
     gone = {i: set() for i in docs}
-    length = 1
-    while length <= max(map(len, lines.values()), default=0):
+    for length in range(1, 1 + max(map(len, lines.values()), default=0)):
         seen = set()
         for i, own in lines.items():
             for p in range(len(own) - length + 1):
@@ -19,7 +18,6 @@ def plain(docs: dict[int, str | None], least: int) -> dict[int, tuple[str | None
                 if run in seen and sum(map(len, run)) >= least:
                     gone[i].update(range(p, p + length))
                 seen.add(run)
-        length *= 2
     return {i: (None, 0) if t is None else
             ("\n".join(x for p, x in enumerate(lines[i]) if p not in gone[i]), len(gone[i])) for i, t in docs.items()}
 
@@ -36,6 +34,15 @@ def test_equals_plain_search(spark):
         assert {r.doc_id: (r.text, r.n_removed) for r in rows} == plain(docs, least)
 
 
+def test_minimum_applies_to_the_whole_run(spark):
+    """Made-up footers of 3 lines with 20 characters and of 7 with 12; one of 2 lines with 20 is too short."""
+    footers = [[c * 20 for c in "abc"], [c * 12 for c in "defghij"], ["k" * 20, "l" * 20]]
+    docs = [(10 * i + j, "\n".join([f"own {i} {j}", *lines])) for i, lines in enumerate(footers) for j in range(4)]
+    rows = delete_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in rows} == {
+        10 * i + j: n if j else 0 for i, n in enumerate((3, 7, 0)) for j in range(4)}
+
+
 def test_empty_and_unrepeated(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert delete_repeated_lines(empty).count() == 0
