@@ -111,25 +111,13 @@ def infer_mixture(texts: list[str | None], table: np.ndarray, penalty: float = 3
 
     shares, _ = _mixture(likely, n, starts, owner, np.ones((len(rows), size)))
     rank = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
-    best, best_fit = None, None
-    open_ = np.ones(len(rows), bool)
-    for k in range(1, size + 1):
-        # only texts whose next language has a share worth testing go on
-        open_ &= (np.where(rank == k - 1, shares, 0).sum(axis=1) > 0.02) | (k == 1)
-        if not open_.any():
-            break
-        take = open_[owner]
-        new_starts = np.flatnonzero(np.diff(owner[take], prepend=-1))
-        new_owner = np.cumsum(np.diff(owner[take], prepend=-1) != 0) - 1
-        found, fit = _mixture(likely[take], n[take], new_starts, new_owner,
-                              (rank[open_] < k).astype(float), rounds=1 if k == 1 else 12)
-        fit = fit - k * cost[open_]
-        if best is None:
-            best, best_fit = found, fit
-            continue
-        better = fit > best_fit[open_]
-        at = np.flatnonzero(open_)[better]
-        best[at], best_fit[at] = found[better], fit[better]
+    best, best_fit = _mixture(likely, n, starts, owner, (rank < 1).astype(float), rounds=1)
+    best_fit = best_fit - cost
+    for k in range(2, size + 1):
+        found, fit = _mixture(likely, n, starts, owner, (rank < k).astype(float))
+        fit = fit - k * cost
+        better = fit > best_fit
+        best[better], best_fit[better] = found[better], fit[better]
     out[rows] = best
     return out
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
-from cellsmith.llm.language_mix import document_languages, identify, learn_languages
+from cellsmith.llm.language_mix import BUCKETS, document_languages, identify, infer_mixture, learn_languages, trigrams
 from cellsmith.llm.toxicity import document_toxicity, learn_toxicity, score
 
 
@@ -31,6 +32,15 @@ def test_mixed_and_odd_texts(spark, sf001):
     assert {r.lang_pred for r in identify(df, none, no_table).collect()} == {"und"}
 
 
+def test_short_passage_in_a_long_text():
+    """Made-up languages of one word each; one has 1 % of the text's words."""
+    table = np.full((BUCKETS, 2), 0.5)
+    for i, word in enumerate(("water ", "fjolk ")):
+        np.add.at(table[:, i], trigrams([word * 1000])[0], 1)
+    shares = infer_mixture(["water " * 9900 + "fjolk " * 100], table / table.sum(axis=0))[0]
+    assert shares[1] == pytest.approx(0.01, abs=0.002)
+
+
 def test_toxicity_of_held_out_documents(spark, sf001):
     """With about 300 toxic training texts, rarer insults in smaller languages are still missed."""
     labels = spark.read.parquet(f"{sf001}/../sf0.1/labels.parquet")
