@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding by replaying merges over many words at once.
 
-A batch's distinct words are laid out as one sequence of tokens. An inverted
-index leads from each merge to the positions where it applies; merges are
-applied in rank order, each to all its positions together, and only the pairs
-beside a merged position are looked up again. Texts are then put together from
-their words' ids.
+The distinct words of many texts are laid out as one sequence of tokens. An
+inverted index leads from each merge to the positions where it applies; merges
+are applied in rank order, each to all its positions together, and only the pairs
+beside a merged position are looked up again. Texts are first turned into numbers
+of words, and get their ids once the merges of all new words are done.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from collections import defaultdict
 from dataclasses import dataclass
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +32,11 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
-#: Words whose ids a worker keeps between batches; beyond it the memory starts anew.
-KEPT_WORDS = 150_000
+#: New words, and bytes of text, after which merges are replayed and ids returned.
+NEW_WORDS = 250_000
+TEXT_BYTES = 32 << 20
+#: Words whose ids a task remembers; beyond it the memory starts anew.
+KEPT_WORDS = 500_000
 
 _SHIFT = np.int64(32)
 
@@ -47,7 +52,7 @@ class Vocabulary:
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id that each pair merges into, or -1."""
-        keys = (left.astype(np.int64) << _SHIFT) | right
+        keys = (left << _SHIFT) | right
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == keys, self.pair_ids[at], -1)
 
@@ -90,6 +95,12 @@ def _merge_alone(word: bytes, vocabulary: Vocabulary) -> list[int]:
     return ids
 
 
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    """All different values, in order."""
+    values = np.sort(np.concatenate(parts))
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> list[tuple[int, ...]]:
     """The ids of every word, by applying each merge to all words at once in rank order."""
     if not words:
@@ -129,7 +140,7 @@ def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> list[tuple[int,
     add(np.flatnonzero(after >= 0), -1)
     while order:
         rank = heapq.heappop(order)
-        at = np.unique(np.concatenate(index.pop(rank)))
+        at = _distinct(index.pop(rank))
         at = at[alive[at] & (after[at] >= 0)]
         at = at[vocabulary.merged(ids[at], ids[after[at]]) == rank]
         if not len(at):
@@ -139,13 +150,20 @@ def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> list[tuple[int,
         first = np.maximum.accumulate(np.where(start, np.arange(len(at)), 0))
         at = at[(np.arange(len(at)) - first) % 2 == 0]
         gone = after[at]
+        # a merge with a neighbour may be due before the next place's turn
+        beside = np.concatenate([at[before[at] >= 0], at[after[gone] >= 0]])
+        n = np.count_nonzero(before[at] >= 0)
+        due = np.concatenate([vocabulary.merged(ids[before[beside[:n]]], np.int64(rank)),
+                              vocabulary.merged(np.int64(rank), ids[after[after[beside[n:]]]])])
+        if (due := (due >= 0) & (due < rank)).any():
+            odd.update(owner[beside[due]].tolist())
         ids[at] = rank
         alive[gone] = False
         after[at] = after[gone]
         follows = after[at] >= 0
         before[after[at[follows]]] = at[follows]
         precedes = before[at] >= 0
-        add(np.unique(np.concatenate([before[at[precedes]], at[follows]])), rank)
+        add(_distinct([before[at[precedes]], at[follows]]), rank)
 
     kept = ids[alive].tolist()
     ends = np.cumsum(np.bincount(owner[alive], minlength=len(words))).tolist()
@@ -160,21 +178,47 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> None:
         self.vocabulary = vocabulary
-        self.pattern = regex.compile(pattern)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.find = regex.compile(pattern).findall
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no words."""
+        self.numbers: dict[str, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__  # a new word gets the next number
+        self.ids = np.zeros(0, np.int32)
+        self.ends = np.zeros(1, np.int64)
+
+    @property
+    def new_words(self) -> int:
+        return len(self.numbers) - len(self.ends) + 1
+
+    def number_words(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words, and of how many words each text consists."""
+        number = self.numbers.__getitem__
+        rows = [np.fromiter(map(number, self.find(text)), np.int32) if text else np.zeros(0, np.int32) for text in texts]
+        return np.concatenate([*rows, np.zeros(0, np.int32)]), np.array([len(row) for row in rows], np.int64)
+
+    def merge(self) -> None:
+        """Find the ids of all new words."""
+        words = [word.encode() for word in islice(self.numbers, len(self.ends) - 1, None)]
+        found = replay_merges(words, self.vocabulary)
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self.ids = np.concatenate([self.ids, *found], dtype=np.int32, casting="unsafe")
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(lengths))
+
+    def put_together(self, words: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+        """The ids of texts, given by their words' numbers."""
+        start = self.ends[words]
+        lengths = self.ends[words + 1] - start
+        end = np.cumsum(lengths)
+        at = np.repeat(start - end + lengths, lengths) + np.arange(lengths.sum())
+        offsets = np.append(0, end)[np.append(0, np.cumsum(counts))]
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), self.ids[at])
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
-        pieces = [self.pattern.findall(text) if text else [] for text in texts]
-        if len(self.known) > KEPT_WORDS:
-            self.known = {}
-        new = list(set(chain.from_iterable(pieces)).difference(self.known))
-        ids = replay_merges([word.encode() for word in new], self.vocabulary)
-        self.known.update(zip(new, ids))
-        of = self.known.__getitem__
-        rows = [np.fromiter(chain.from_iterable(map(of, words)), np.int32) for words in pieces]
-        offsets = np.zeros(len(rows) + 1, np.int32)
-        np.cumsum([len(row) for row in rows], out=offsets[1:])
-        return pa.ListArray.from_arrays(offsets, np.concatenate([*rows, np.zeros(0, np.int32)]))
+        numbered = self.number_words(texts)
+        self.merge()
+        return self.put_together(*numbered)
 
 
 def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids",
@@ -191,9 +235,24 @@ def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str =
 
     def run(batches):
         encoder = Encoder(vocabulary, pattern)
+        waiting, size = [], 0
+
+        def finished():
+            encoder.merge()
+            for columns, numbered in waiting:
+                yield pa.RecordBatch.from_arrays([*columns, encoder.put_together(*numbered)], [*kept, ids])
+            waiting.clear()
+            if len(encoder.numbers) > KEPT_WORDS:
+                encoder.forget()
+
         for batch in text_slices(batches, text):
-            rows = encoder.encode(batch.column(text).to_pylist())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), rows], [*kept, ids])
+            column = batch.column(text)
+            waiting.append(([batch.column(c) for c in kept], encoder.number_words(column.to_pylist())))
+            size += pc.sum(pc.binary_length(column)).as_py() or 0
+            if size >= TEXT_BYTES or encoder.new_words >= NEW_WORDS:
+                yield from finished()
+                size = 0
+        yield from finished()
 
     return df.select(*kept, text).mapInArrow(run, schema)
 
@@ -202,9 +261,11 @@ def decode(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids", data: str =
     """Add ``data``, the bytes (binary) that the ids in ``ids`` stand for; null ids give no bytes."""
     table = vocabulary.tokens
 
-    @F.pandas_udf(T.BinaryType())
-    def joined(column):
-        return column.map(lambda row: b"".join(map(table.__getitem__, () if row is None else row.tolist())))
+    @F.arrow_udf(T.BinaryType())
+    def joined(column: pa.Array) -> pa.Array:
+        tokens = pa.array(table, pa.binary()).take(column.flatten())
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(np.append(np.int32(0), ends), tokens), b"")
 
     return df.withColumn(data, joined(F.col(ids)))
 
