@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsmith.llm.byte_pairs import RANKS_FILE, encode, read_vocabulary
@@ -21,17 +21,38 @@ from cellsmith.llm.similar_sets import similar_documents
 from cellsmith.sources.tables import read_table, stored
 
 
+#: Benchmark items with fewer words are answers like "Paris", which any text may hold.
+LEAST_ITEM_WORDS = 5
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and all other columns as one, so that no name clashes with one that a stage adds."""
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+
+
+def _unpacked(docs: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The columns of ``columns``, some of them changed."""
+    changed = {"text": F.col("text")} | changed
+    return docs.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters, which have no language; languages are learnt from ``lang``."""
+    """Drop documents without letters, which have no language, and fill in missing ``lang`` values.
+
+    Languages are learnt from the documents whose ``lang`` is known. If there are none, documents with
+    letters stay as they are.
+    """
     names, table = learn_languages(docs)
-    found = identify(docs, names, table)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    found = identify(_packed(docs), names, table)
+    known = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred"))
+    kept = found.where(known.isNotNull() | F.col("text").rlike(r"\p{L}"))
+    return _unpacked(kept, docs.columns, lang=F.coalesce(F.col("document.lang"), known))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Delete later copies of repeated lines, and documents of which nothing else is left."""
-    kept = delete_repeated_lines(docs).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Delete later copies of repeated lines, and documents of which only white space is left."""
+    kept = delete_repeated_lines(_packed(docs)).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    return _unpacked(kept, docs.columns, n_chars=F.length("text").cast("long"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,8 +62,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain an item of the ``benchmark`` table."""
-    leaks = find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
+    """Drop documents that contain an item of the ``benchmark`` table with ``LEAST_ITEM_WORDS`` words or more."""
+    items = read_table(spark, folder, "benchmark").where(F.size(F.split(F.trim("text"), r"\s+")) >= LEAST_ITEM_WORDS)
+    leaks = find_leaks(docs, items).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
