@@ -9,6 +9,10 @@ and their list ``datasets.tsv``, a folder of column extracts, or a label sheet)
 second the folder of tables. They return 1 when an extract can't be read; unreadable
 dataset files are noted in the table ``run_log``.
 
+``profile-delivery`` and ``type-delivery`` go from the same deliveries straight to results, without
+tables; ``type-delivery`` finds its label sheet ``labels.csv`` and the table ``vocabulary.parquet``
+beside the extracts.
+
 Jobs that write files (``profile-corpus``, ``resume``, ``yearly-reports``,
 ``zip-reports``, ``labelling-sheet``, ``semantic-results``, ``quarantine``)
 write below ``out_dir``; ``report`` writes any report as Parquet.
@@ -26,6 +30,7 @@ def main(argv: list[str]) -> int:
     from cellsmith.plans import catalog, complaints, delivery, semantic
     from cellsmith.plans.registry import REPORTS
     from cellsmith.session import build_session
+    from cellsmith.sources.tables import read_table
 
     job = argv[0]
     if job == "report":
@@ -43,6 +48,10 @@ def main(argv: list[str]) -> int:
         return int(bool(delivery.import_extract_files(spark, folder, out)))
     elif job == "import-labels":
         delivery.import_labels(spark, folder, out)
+    elif job == "profile-delivery":
+        delivery.profile_delivery(spark, f"{folder}/datasets.tsv", folder, out).write.mode("overwrite").parquet(f"{out}/profiles")
+    elif job == "type-delivery":
+        delivery.type_delivery(spark, folder, f"{folder}/labels.csv", read_table(spark, folder, "vocabulary"), out)
     elif job == "profile-corpus":
         catalog.run_profile_corpus(spark, folder, out)
     elif job == "resume":

@@ -37,6 +37,17 @@ def record_runs(spark: SparkSession, path: str, outcomes: dict[str, str], starte
     spark.createDataFrame(rows, RUN_LOG_SCHEMA).write.mode("append").parquet(path)
 
 
+def append_runs(outcomes: DataFrame, path: str, started: _dt.datetime) -> None:
+    """Append one run per row of ``outcomes`` (dataset, status) to a Parquet run log, with new run ids."""
+    spark = outcomes.sparkSession
+    record_runs(spark, path, {}, started)  # an empty log, if there is none
+    last = spark.read.schema(RUN_LOG_SCHEMA).parquet(path).agg(F.max("run_id")).first()[0] or 0
+    finished = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    time = lambda t: F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+    outcomes.select((F.monotonically_increasing_id() + last + 1).alias("run_id"), "dataset", time(started).alias("started_at"),
+                    time(finished).alias("finished_at"), "status").write.mode("append").parquet(path)
+
+
 def run_summary(run_log: DataFrame) -> DataFrame:
     """Per dataset: attempts, status of the latest attempt (ties by highest
     run id) and whether any attempt succeeded."""
@@ -98,7 +109,7 @@ def pending_datasets(spark: SparkSession, folder: str) -> DataFrame:
                    read_table(spark, folder, "run_log"))
 
 
-class _Lines(Corpus):
+class LineCorpus(Corpus):
     """A corpus over an explicit line table."""
 
     def __init__(self, spark: SparkSession, lines: DataFrame, **kw):
@@ -114,7 +125,7 @@ def profile_pending(spark: SparkSession, catalog: DataFrame, lines: DataFrame,
                     run_log: DataFrame) -> DataFrame:
     """Profiles (as in ``profile_corpus``) of the pending datasets only."""
     todo = pending(catalog, lines, run_log).select("dataset")
-    return _Lines(spark, lines.join(sized_broadcast(todo), "dataset", "left_semi")).profiles(5)
+    return LineCorpus(spark, lines.join(sized_broadcast(todo), "dataset", "left_semi")).profiles(5)
 
 
 def resume_profiling(spark: SparkSession, folder: str) -> DataFrame:

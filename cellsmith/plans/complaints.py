@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellsmith.functions.text import strip
 from cellsmith.operators import ranking as R
 from cellsmith.operators import requests as Q
-from cellsmith.sources.tables import read_table
+from cellsmith.operators.joins import sized_broadcast
+from cellsmith.sources.tables import read_table, stored
 
 def by_count():
     """Ranking order: request count descending, then complaint type."""
@@ -58,6 +60,73 @@ def service_request_quarantine(spark: SparkSession, folder: str) -> DataFrame:
             .select("unique_key", "reason", "created_date", "borough", "year"))
 
 
+def repair_requests(requests: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Year and borough of quarantined requests, as far as the other requests tell.
+
+    A year may also stand at the start of an ISO time. A borough may be written in other case or
+    padded; failing that, a request gets the borough most common in its ZIP code, ties by name.
+    ``requests`` are the current ones. Returns unique_key, reason, year, borough and is_repaired.
+    """
+    zip_code = F.regexp_extract(F.coalesce("incident_zip", F.lit("")), "^(?!00000)[0-9]{5}", 0)
+    known = (requests.where(F.col("borough").isin(Q.BOROUGHS)).groupBy(zip_code.alias("zip"), "borough").agg(F.count("*").alias("n"))
+             .where("zip != ''").groupBy("zip").agg(F.min(F.struct(-F.col("n"), "borough"))["borough"].alias("usual")))
+    iso = F.col("created_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    year = F.coalesce("year", F.when(iso, F.substring("created_date", 1, 4).cast("int")))
+    written = strip(F.upper("borough"))
+    borough = F.when(written.isin(Q.BOROUGHS), written).otherwise(F.col("usual"))
+    return (quarantined.select("unique_key", "reason", "year")
+            .join(requests.select("unique_key", "created_date", "borough", zip_code.alias("zip")), "unique_key")
+            .join(sized_broadcast(known), "zip", "left")
+            .select("unique_key", "reason", year.alias("year"), borough.alias("borough"))
+            .withColumn("is_repaired", F.coalesce(Q.in_years(F.col("year")), F.lit(False)) & F.col("borough").isNotNull()))
+
+
+def service_request_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined requests with the year and borough that could be made out."""
+    return repair_requests(current_requests(spark, folder, RANKING_COLUMNS), service_request_quarantine(spark, folder))
+
+
+def write_repairs(spark: SparkSession, folder: str, out_dir: str) -> None:
+    """Write repaired requests to ``repaired``, and the others, as they were, to ``quarantine``."""
+    repaired = stored(service_request_repair(spark, folder), "repairs")
+    repaired.where("is_repaired").write.mode("overwrite").parquet(f"{out_dir}/repaired")
+    (service_request_quarantine(spark, folder).join(repaired.where("not is_repaired"), "unique_key", "left_semi")
+     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+
+
+def source_rankings(sources: dict[int | None, DataFrame], dated_from: int = Q.FIRST_YEAR) -> DataFrame:
+    """One yearly report, by borough and by ZIP code, from several sources of requests.
+
+    ``sources`` maps a year to a source that holds only this year's requests, whatever their created
+    date, and ``None`` to one with requests of several years, dated by ``created_date``; of these, years
+    before ``dated_from`` don't count. Columns are found by name. Returns year, area_type (``borough``, with five ranks, or ``zip``, with three), area,
+    rank, complaint_type and n.
+    """
+    columns = ["created_date", "borough", "incident_zip", "complaint_type"]
+    asked = {year: source.select(columns) for year, source in sources.items()}
+    if None in asked:
+        asked[None] = asked[None].where(Q.event_year(F.col("created_date")) >= dated_from)
+    requests = Q.tag_sources(asked).where(Q.in_years(F.col("year")))
+    zips = F.col("incident_zip").rlike(r"^[0-9]{5}\z") & F.col("incident_zip").between(str(Q.ZIP_LOW), str(Q.ZIP_HIGH))
+    area = lambda kind, column, fits, ranks: F.when(fits, F.struct(F.lit(kind).alias("area_type"), F.col(column).alias("area"), F.lit(ranks).alias("ranks")))
+    areas = F.array(area("borough", "borough", F.col("borough").isin(Q.BOROUGHS), 5), area("zip", "incident_zip", zips, 3))
+    counts = R.pair_counts(requests.select("year", "complaint_type", F.inline(F.array_compact(areas))),
+                           ["year", "area_type", "area", "ranks", "complaint_type"])
+    return (R.top_k(counts, ["year", "area_type", "area"], by_count(), 5).where("rank <= ranks")
+            .select("year", "area_type", "area", "rank", "complaint_type", F.col("n").cast("long").alias("n")))
+
+
+def read_request_source(spark: SparkSession, path: str) -> DataFrame:
+    """Requests from tab-separated files with a header; all columns are text, and empty ones NULL."""
+    return spark.read.csv(path, sep="\t", header=True, multiLine=True, escape='"')
+
+
+def write_source_rankings(report: DataFrame, out_dir: str) -> None:
+    """One UTF-8 CSV report with a header per year and area type."""
+    (report.repartition("year", "area_type").write.mode("overwrite").partitionBy("year", "area_type")
+     .option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out_dir))
+
+
 def _borough_counts(spark: SparkSession, folder: str) -> DataFrame:
     r = _with_year(spark, folder)
     kept = r.where(Q.in_years(F.col("year")) & F.col("borough").isin(Q.BOROUGHS))

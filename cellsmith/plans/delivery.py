@@ -1,6 +1,7 @@
-"""Delivered files turned into the corpus tables that the reports read.
+"""Delivered files turned into results, or into the corpus tables that the reports read.
 
-Each import adds only files that the tables don't hold yet, so it can be repeated
+``profile_delivery`` and ``type_delivery`` go from files to results in one run: every file has
+an outcome, and one that can't be read changes no other file's result. Each import adds only files that the tables don't hold yet, so it can be repeated
 when more arrive. A file that can't be read is left out and reported; the others
 are imported all the same, and the next import tries it again.
 """
@@ -15,15 +16,27 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellsmith.plans.catalog import FAILED, record_runs
-from cellsmith.sources.files import read_dataset_files, read_extract_files, read_label_csv
+from cellsmith.operators import semantic as S
+from cellsmith.plans.catalog import FAILED, SUCCEEDED, LineCorpus, append_runs, profile_documents, record_runs, write_profile_documents
+from cellsmith.plans.semantic import write_semantic_results
+from cellsmith.session import scratch_path
+from cellsmith.sources.files import (dataset_lines, extract_values, numbered_lines, read_dataset_files, read_extract_files,
+                                     read_files_apart, read_label_csv)
+from cellsmith.sources.tables import stored
+
+#: Files up to this size, as delivered, are read whole by one task. Larger ones are read by
+#: Spark's own text reader, which can't tell which file failed; those are tried by halves.
+WHOLE_FILE_BYTES = 1 << 30
 
 
 def listed_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Files of a folder: path, file_name and dataset (the name before its first dot)."""
+    """Files of a folder: path, length, content, file_name and dataset (the name before its first dot).
+
+    Contents are only read where that column is used.
+    """
     name = F.element_at(F.split("path", "/"), -1)
     return (spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-            .select("path", name.alias("file_name"), F.substring_index(name, ".", 1).alias("dataset")))
+            .select("path", "length", "content", name.alias("file_name"), F.substring_index(name, ".", 1).alias("dataset")))
 
 
 def without_imported(files: DataFrame, table: str, column: str) -> DataFrame:
@@ -55,6 +68,80 @@ def append_readable(read: Callable[[list[str]], DataFrame], paths: list[str], ta
     return append_readable(read, paths[:half], table) + append_readable(read, paths[half:], table)
 
 
+def delivered_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of all readable files (file_name, line_no, line), and the others (file_name, error)."""
+    spark = files.sparkSession
+    found = stored(read_files_apart(files.where(F.col("length") <= WHOLE_FILE_BYTES)), "delivered-lines")
+    lines, errors = found.where("error is null").drop("error"), found.where("error is not null").select("file_name", "error")
+    large = [row.path for row in files.where(F.col("length") > WHOLE_FILE_BYTES).select("path").collect()]
+    if large:
+        table = scratch_path(spark, "delivered-lines")
+        failed = append_readable(lambda paths: numbered_lines(spark, paths), large, table)
+        if len(failed) < len(large):
+            lines = lines.unionByName(spark.read.parquet(table))
+        names = [(path.rpartition("/")[2], "can't be read to its end") for path in failed]
+        errors = errors.unionByName(spark.createDataFrame(names, "file_name string, error string"))
+    return lines, errors
+
+
+def profile_delivery(spark: SparkSession, catalog_file: str, folder: str, out_dir: str) -> DataFrame:
+    """Profile the catalogued dataset files of a delivery (``<dataset>.tsv`` or ``.tsv.gz``).
+
+    ``catalog_file`` is tab-separated text with the dataset id first. Returns one row per catalogued
+    dataset: dataset, outcome (``profiled``, ``unreadable`` or ``no_file``), n_records, n_ragged and
+    profile, its columns' profiles in header order. Of several files of one dataset, the first by
+    path counts. Writes below ``out_dir``: ``documents``, a nested profile per dataset; ``problems``,
+    the unreadable datasets with their errors; and appends each attempt to ``runs``, under new run ids.
+    """
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    catalog = (spark.read.option("lineSep", "\n").text(catalog_file)
+               .select(F.split_part("value", F.lit("\t"), F.lit(1)).alias("dataset")).where("dataset != ''").distinct())
+    files = listed_files(spark, folder, "*.tsv*").join(catalog, "dataset", "left_semi")
+    first = files.groupBy("dataset").agg(F.min("path").alias("path"))
+    lines, errors = delivered_lines(files.join(F.broadcast(first.select("path")), "path", "left_semi"))
+
+    corpus = LineCorpus(spark, dataset_lines(lines))
+    column = F.struct("position", "column_name", "n_non_empty", "n_empty", "n_distinct", "is_key", "frequent_values")
+    profiles = corpus.profiles(5).groupBy("dataset").agg(F.array_sort(F.collect_list(column)).alias("profile"))
+    errors = errors.select(F.substring_index("file_name", ".", 1).alias("dataset"), "error")
+    outcome = F.when(F.col("path").isNull(), "no_file").when(F.col("error").isNotNull(), "unreadable").otherwise("profiled")
+    counts = corpus.parsed.record_counts().select("dataset", "n_records", "n_ragged")
+    found = (catalog.join(first, "dataset", "left").join(errors, "dataset", "left").join(counts, "dataset", "left")
+             .join(profiles, "dataset", "left").withColumn("outcome", outcome))
+    # a file without any line has no header, so no columns
+    whole = lambda name, empty: F.when(F.col("outcome") == "profiled", F.coalesce(name, empty)).alias(name)
+    found = stored(found.select("dataset", "outcome", "error", whole("n_records", F.lit(0)), whole("n_ragged", F.lit(0)),
+                                whole("profile", F.array())), "delivery-profiles")
+
+    write_profile_documents(profile_documents(corpus), f"{out_dir}/documents")
+    found.where("outcome = 'unreadable'").select("dataset", "error").write.mode("overwrite").parquet(f"{out_dir}/problems")
+    status = F.when(F.col("outcome") == "profiled", SUCCEEDED).when(F.col("outcome") == "unreadable", FAILED).otherwise("no_file")
+    append_runs(found.select("dataset", status.alias("status")), f"{out_dir}/runs", started)
+    return found.drop("error")
+
+
+def type_delivery(spark: SparkSession, folder: str, label_file: str, vocabulary: DataFrame, out_dir: str) -> DataFrame:
+    """Semantic types of delivered column extracts (``<dataset>.<column>.txt.gz``), checked against labels.
+
+    Returns one row per file: file_name, outcome (``typed`` or ``unreadable``), total_n, histogram,
+    prediction_type, true_type and is_correct. Writes ``types``, one result document per typed column,
+    and ``problems``, the unreadable files with their errors, below ``out_dir``.
+    """
+    files = listed_files(spark, folder, "*.txt*")
+    lines, errors = delivered_lines(files)
+    typed = S.typed_values(S.extract_counts(extract_values(lines)), S.dictionary_terms(vocabulary))
+    labels = S.ground_truth(read_label_csv(spark, label_file)).select("file_name", "true_type")
+    found = (files.select("file_name").join(errors, "file_name", "left").join(S.predictions(S.histograms(typed)), "file_name", "left")
+             .join(labels, "file_name", "left")
+             .withColumn("outcome", F.when(F.col("error").isNull(), "typed").otherwise("unreadable"))
+             .withColumn("is_correct", F.col("prediction_type") == F.col("true_type")))
+    found = stored(found.select("file_name", "outcome", "total_n", "histogram", "prediction_type", "true_type", "is_correct", "error"),
+                   "delivery-types")
+    write_semantic_results(found.where("outcome = 'typed'").drop("outcome", "error"), f"{out_dir}/types")
+    found.where("outcome = 'unreadable'").select("file_name", "error").write.mode("overwrite").parquet(f"{out_dir}/problems")
+    return found.drop("error")
+
+
 def import_dataset_files(spark: SparkSession, catalog_file: str, folder: str, tables: str) -> list[str]:
     """Import the catalogued dataset files of ``folder`` (``<dataset>.tsv`` or ``.tsv.gz``).
 

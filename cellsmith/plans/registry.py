@@ -6,11 +6,11 @@ from __future__ import annotations
 import inspect
 
 from cellsmith.plans import (approx, bootstrap, catalog, classifier, complaints, corpus, feed,
-                             matching, semantic, service_levels, variants)
+                             matching, relations, semantic, service_levels, variants, versions)
 from cellsmith.streaming import jobs as streams
 
 _MODULES = [corpus, catalog, semantic, complaints, feed, approx, matching, variants, bootstrap,
-            classifier, service_levels, streams]
+            classifier, relations, service_levels, versions, streams]
 
 
 def _is_report(fn) -> bool:
