@@ -4,7 +4,11 @@ incremental (resumable) profiling and the profile documents."""
 from __future__ import annotations
 
 import datetime as _dt
+import logging
+from collections.abc import Callable
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -14,7 +18,7 @@ from cellsmith.operators import profile as P
 from cellsmith.operators.joins import sized_broadcast
 from cellsmith.plans.corpus import Corpus, catalog_ids
 from cellsmith.session import scratch_path
-from cellsmith.sources.tables import read_table
+from cellsmith.sources.tables import read_table, stored
 
 RUN_LOG_SCHEMA = "run_id bigint, dataset string, started_at timestamp_ntz, " \
                  "finished_at timestamp_ntz, status string"
@@ -119,6 +123,39 @@ class LineCorpus(Corpus):
         self._key, self._ids = None, None
         self.parsed = ParsedDatasets(lines, materialize_to=scratch_path(spark, "records"), **kw)
         self._all = self.parsed
+        self._typed = None
+
+    def typed_counts(self) -> DataFrame:
+        if self._typed is None:
+            self._typed = stored(P.with_value_type(P.value_counts(self.parsed.cells())), "typed-counts")
+        return self._typed
+
+
+def profile_apart(spark: SparkSession, lines: DataFrame, datasets: list[str], write: Callable[[Corpus], None],
+                  corpus: Corpus | None = None) -> dict[str, str]:
+    """Profile datasets together, and return each one's outcome.
+
+    ``write`` writes the results of a corpus; repeated for a dataset, it must replace the earlier ones.
+    If it fails, each half of the datasets is profiled by itself, so a dataset that fails costs about
+    log n further jobs and harms no other. ``corpus`` holds the datasets if they are parsed already.
+    """
+    try:
+        if corpus is None:
+            own = spark.createDataFrame([(d,) for d in datasets], "dataset string")
+            corpus = LineCorpus(spark, lines.join(sized_broadcast(own), "dataset", "left_semi"))
+        write(corpus)
+        return dict.fromkeys(datasets, SUCCEEDED)
+    except (PySparkException, Py4JError) as error:
+        if len(datasets) == 1:
+            logging.getLogger(__name__).warning("profiling %s failed: %s", datasets[0], error)
+            return {datasets[0]: FAILED}
+    half = len(datasets) // 2
+    return profile_apart(spark, lines, datasets[:half], write) | profile_apart(spark, lines, datasets[half:], write)
+
+
+def write_by_dataset(rows: DataFrame, path: str) -> None:
+    """Write rows into a folder per dataset, replacing those of the same datasets only."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset").parquet(path)
 
 
 def profile_pending(spark: SparkSession, catalog: DataFrame, lines: DataFrame,
@@ -141,8 +178,8 @@ def run_resume_job(spark: SparkSession, folder: str, profiles_dir: str, run_log_
     ``run_log_dir`` holds the run records this job appended earlier (Parquet);
     together with the folder's ``run_log`` they decide what is pending, so a
     second run right after a successful one finds nothing to do.  Profiles
-    are appended, partitioned by dataset, and earlier ones are never
-    rewritten.  Returns the number of datasets attempted.
+    are partitioned by dataset, and those of other datasets are never
+    rewritten.  A dataset that fails is tried again next time.  Returns the number of datasets attempted.
     """
     base = read_table(spark, folder, "run_log").select(
         "run_id", "dataset", F.col("started_at").cast("timestamp_ntz").alias("started_at"),
@@ -160,15 +197,10 @@ def run_resume_job(spark: SparkSession, folder: str, profiles_dir: str, run_log_
     if not todo:
         return 0
     started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    profiles = profile_pending(spark, catalog, lines, log)
-    status = SUCCEEDED
-    try:
-        profiles.write.mode("append").partitionBy("dataset").parquet(profiles_dir)
-    except Exception:
-        status = FAILED
+    outcomes = profile_apart(spark, lines, todo, lambda corpus: write_by_dataset(corpus.profiles(5), profiles_dir))
     finished = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     next_id = log.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0] + 1
-    rows = [(next_id + i, d, started, finished, status) for i, d in enumerate(sorted(todo))]
+    rows = [(next_id + i, d, started, finished, outcomes[d]) for i, d in enumerate(sorted(todo))]
     spark.createDataFrame(rows, RUN_LOG_SCHEMA).write.mode("append").parquet(run_log_dir)
     return len(todo)
 
@@ -242,10 +274,10 @@ def profile_document(spark: SparkSession, folder: str) -> DataFrame:
     return profile_documents(Corpus(spark, folder, catalogued_only=True))
 
 
-def write_profile_documents(docs: DataFrame, out_dir: str) -> None:
-    """One JSON document per dataset, in a folder per dataset."""
+def write_profile_documents(docs: DataFrame, out_dir: str, overwrite: str = "static") -> None:
+    """One JSON document per dataset, in a folder per dataset; ``dynamic`` keeps those of other datasets."""
     (docs.withColumn("dataset", F.col("dataset_name")).repartition("dataset")
-     .write.mode("overwrite").partitionBy("dataset").json(out_dir))
+     .write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("dataset").json(out_dir))
 
 
 def read_profile_documents(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -271,17 +303,18 @@ def run_profile_corpus(spark: SparkSession, folder: str, out_dir: str) -> None:
     ``out_dir/problems``: ragged records excluded from the profiles;
     ``out_dir/documents``: one nested JSON profile document per dataset;
     ``out_dir/runs``: one run record per dataset with its outcome.
+    A dataset that fails harms no other one. Results of datasets that are no
+    longer catalogued stay.
     """
     started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     corpus = Corpus(spark, folder, catalogued_only=True)
     datasets = [r["dataset"] for r in corpus.parsed.headers.select("dataset").collect()]
-    status = SUCCEEDED
-    try:
-        corpus.profiles(5).write.mode("overwrite").partitionBy("dataset").parquet(f"{out_dir}/profiles")
-        corpus.parsed.ragged().write.mode("overwrite").parquet(f"{out_dir}/problems")
-        write_profile_documents(profile_documents(corpus), f"{out_dir}/documents")
-    except Exception:
-        status = FAILED
-        raise
-    finally:
-        record_runs(spark, f"{out_dir}/runs", dict.fromkeys(datasets, status), started)
+
+    def write(corpus: Corpus) -> None:
+        write_by_dataset(corpus.profiles(5), f"{out_dir}/profiles")
+        write_profile_documents(profile_documents(corpus), f"{out_dir}/documents", overwrite="dynamic")
+        corpus.parsed.ragged().write.mode("append").parquet(f"{out_dir}/problems")  # last, so never written twice
+
+    corpus.parsed.ragged().limit(0).write.mode("overwrite").parquet(f"{out_dir}/problems")
+    outcomes = profile_apart(spark, read_table(spark, folder, "source_lines"), sorted(datasets), write, corpus) if datasets else {}
+    record_runs(spark, f"{out_dir}/runs", outcomes, started)

@@ -177,11 +177,12 @@ def run_watermarked_daily_counts(spark: SparkSession, source_folder: str, out_di
                                  max_files_per_trigger: int | None = None) -> None:
     """Count requests per creation day and borough; records whose creation
     time is more than ``delay`` behind the latest one seen are dropped.
-    Each closed day is appended once, when the watermark passes it."""
+    Copies of a request count once, as first received. Each closed day is
+    appended once, when the watermark passes it."""
     created = F.try_to_timestamp(F.col("created_date"), F.lit(CREATED_FORMAT))
     feed = (table_stream(spark, source_folder, "service_requests", max_files_per_trigger)
             .withColumn("created_at", created).where(F.col("created_at").isNotNull()))
-    counts = (feed.withWatermark("created_at", delay)
+    counts = (feed.withWatermark("created_at", delay).dropDuplicatesWithinWatermark(["unique_key"])
               .groupBy(F.window("created_at", "1 day"), "borough")
               .agg(F.count(F.lit(1)).cast("long").alias("n"))
               .select(F.to_date(F.col("window.start")).alias("created_day"), "borough", "n"))
@@ -203,6 +204,9 @@ def stream_watermarked_daily_counts(spark: SparkSession, folder: str) -> DataFra
 # ------------------------------------------------------ incremental profiles
 
 LINE_SCHEMA = "dataset string, line_no long, line string"
+# Read with a schema, since an id of digits would otherwise come back as a number.
+PROFILE_SCHEMA = ("dataset string, position int, column_name string, n_non_empty long, n_empty long, "
+                  "n_distinct long, is_key boolean, frequent_values array<string>")
 
 
 def run_incremental_profiles(spark: SparkSession, source_folder: str, out_dir: str,
@@ -213,7 +217,7 @@ def run_incremental_profiles(spark: SparkSession, source_folder: str, out_dir: s
     back only the datasets it touches. A replayed batch rewrites its own lines and
     the same profiles.
     """
-    from cellsmith.plans.catalog import _Lines
+    from cellsmith.plans.catalog import LineCorpus
 
     lines = table_stream(spark, source_folder, "source_lines", max_files_per_trigger)
 
@@ -225,7 +229,7 @@ def run_incremental_profiles(spark: SparkSession, source_folder: str, out_dir: s
         known = (stored.join(touched, "dataset", "left_semi").select("dataset", "line_no", "line")
                  .dropDuplicates(["dataset", "line_no"]))
         # Dynamic overwrite replaces the profiles of these datasets only.
-        (_Lines(spark, known).profiles(5).write.mode("overwrite")
+        (LineCorpus(spark, known).profiles(5).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("dataset").parquet(f"{out_dir}/profiles"))
 
     run_to_end(lines.writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
@@ -235,6 +239,6 @@ def stream_incremental_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles of every dataset file, written as the files land."""
     out = scratch_path(spark, "incremental-profiles")
     run_incremental_profiles(spark, folder, out)
-    return spark.read.parquet(f"{out}/profiles").select(
+    return spark.read.schema(PROFILE_SCHEMA).parquet(f"{out}/profiles").select(
         "dataset", "position", "column_name", "n_non_empty", "n_empty", "n_distinct",
         "is_key", "frequent_values")

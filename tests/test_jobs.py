@@ -36,6 +36,31 @@ def test_resume_job_is_idempotent(spark, sf0001):
         assert n == catalog.resume_profiling(spark, sf0001).count()
 
 
+def test_one_failing_dataset_harms_no_other(spark, tmp_path, monkeypatch):
+    """Made-up datasets; writing the results of one of them raises an error."""
+    from pyspark.errors import PySparkException
+    names = ["aaaa-0001", "0012", "cccc-0003", "dddd-0004"]
+    spark.createDataFrame([(d,) for d in names], "dataset string").write.parquet(str(tmp_path / "dataset_catalog.parquet"))
+    lines = [(d, i, line) for d in names for i, line in enumerate(["id", "7", "x\ty"], 1)]
+    spark.createDataFrame(lines, "dataset string, line_no long, line string").write.parquet(str(tmp_path / "source_lines.parquet"))
+    spark.createDataFrame([], catalog.RUN_LOG_SCHEMA).write.parquet(str(tmp_path / "run_log.parquet"))
+    write = catalog.write_profile_documents
+
+    def failing(docs, out, **options):
+        if docs.where("dataset_name = 'cccc-0003'").count():
+            raise PySparkException("no room for cccc-0003")
+        write(docs, out, **options)
+
+    monkeypatch.setattr(catalog, "write_profile_documents", failing)
+    out = str(tmp_path / "out")
+    catalog.run_profile_corpus(spark, str(tmp_path), out)
+    good = set(names) - {"cccc-0003"}
+    assert {r.dataset: r.status for r in spark.read.parquet(f"{out}/runs").collect()} == {d: "succeeded" if d in good else "failed" for d in names}
+    for part in ("documents", "profiles"):
+        assert good <= {name.removeprefix("dataset=") for name in os.listdir(f"{out}/{part}")}
+    assert sorted(r.dataset for r in spark.read.parquet(f"{out}/problems").collect()) == sorted(good)
+
+
 def test_yearly_reports_are_utf8_csv_with_header(spark, sf0001):
     out = tempfile.mkdtemp(prefix="reports-")
     complaints.write_yearly_reports(complaints.complaint_top5_by_borough_year(spark, sf0001), out)
@@ -71,7 +96,7 @@ def test_watermarked_counts_match_batch_for_closed_days(spark, sf001):
         "t", F.try_to_timestamp(F.col("created_date"), F.lit(jobs.CREATED_FORMAT)))
     want = {(r["d"], r["borough"]): r["n"] for r in
             feed.where(F.col("t").isNotNull()).groupBy(F.to_date("t").alias("d"), "borough")
-            .agg(F.count(F.lit(1)).alias("n")).collect()}
+            .agg(F.count_distinct("unique_key").alias("n")).collect()}
     assert got
     for key, n in got.items():
         assert want[key] == n
