@@ -23,8 +23,10 @@ WINDOW = 35
 ANCHOR_WORDS = 6
 #: Text per block of documents, which one task holds in memory with its automata.
 BLOCK_BYTES = 6 << 20
-#: Words of all passages in one automaton; more passages take further automata.
+#: Words of all passages in one automaton; more passages take further automata, and longer
+#: passages are cut into overlapping pieces. An automaton knows a million different words at most.
 AUTOMATON_WORDS = 800_000
+PIECE_WORDS = 200_000
 
 _NONE = np.zeros(0, np.int64)
 
@@ -93,6 +95,10 @@ def mark_passages(hashes: np.ndarray, counts: np.ndarray, starts: np.ndarray, en
     texts then run through each automaton.
     """
     marked = np.zeros(len(hashes), bool)
+    pieces = np.maximum(1, -((WINDOW - 1 - (ends - starts)) // PIECE_WORDS))
+    piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    starts, ends = np.repeat(starts, pieces) + piece * PIECE_WORDS, np.repeat(ends, pieces)
+    ends = np.minimum(ends, starts + PIECE_WORDS + WINDOW - 1)
     part = np.cumsum(ends - starts) // AUTOMATON_WORDS
     text_end = np.cumsum(counts)
     for shard in np.unique(part):

@@ -6,7 +6,9 @@ import hashlib
 import random
 from collections import Counter
 
-from cellsmith.llm.repeated_phrases import WINDOW, documents_without_phrases, remove_repeated_phrases
+import numpy as np
+
+from cellsmith.llm.repeated_phrases import WINDOW, documents_without_phrases, mark_passages, remove_repeated_phrases
 
 
 def plain(texts: dict[int, str | None]) -> dict[int, tuple[int, int, bytes]]:
@@ -46,3 +48,12 @@ def test_corpus_digests(spark, odd):
 
 def test_empty_table(spark):
     assert remove_repeated_phrases(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_very_long_passage():
+    """A passage with more different words than an automaton can tell apart."""
+    size = 1_200_000
+    hashes = np.tile(np.arange(size, dtype=np.uint64), 2)
+    hashes[0] = size  # the first word differs
+    marked = mark_passages(hashes, np.array([size, size]), np.array([1]), np.array([size]))
+    assert not marked[0] and not marked[size] and marked.sum() == 2 * size - 2
