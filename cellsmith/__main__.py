@@ -14,7 +14,7 @@ tables; ``type-delivery`` finds its label sheet ``labels.csv`` and the table ``v
 beside the extracts.
 
 Jobs that write files (``profile-corpus``, ``resume``, ``yearly-reports``,
-``zip-reports``, ``labelling-sheet``, ``semantic-results``, ``quarantine``)
+``zip-reports``, ``labelling-sheet``, ``semantic-results``, ``quarantine``, ``load-datasets``)
 write below ``out_dir``; ``report`` writes any report as Parquet.
 """
 
@@ -27,7 +27,7 @@ def main(argv: list[str]) -> int:
     if len(argv) < 3:
         print(__doc__)
         return 2
-    from cellsmith.plans import catalog, complaints, delivery, semantic
+    from cellsmith.plans import catalog, complaints, delivery, loading, semantic
     from cellsmith.plans.registry import REPORTS
     from cellsmith.session import build_session
     from cellsmith.sources.tables import read_table
@@ -64,6 +64,8 @@ def main(argv: list[str]) -> int:
         semantic.write_labelling_sheet(semantic.labelling_sheet(spark, folder), out)
     elif job == "semantic-results":
         semantic.write_semantic_results(semantic.semantic_typing(spark, folder), out)
+    elif job == "load-datasets":
+        loading.load_datasets(spark, folder, out)
     elif job == "quarantine":
         complaints.write_quarantine(spark, folder, out)
     else:

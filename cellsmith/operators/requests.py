@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BOROUGHS = ["MANHATTAN", "BROOKLYN", "QUEENS", "BRONX", "STATEN ISLAND"]
@@ -31,6 +31,24 @@ def latest_copies(feed: DataFrame, key: str = "unique_key", order: str = "receiv
                          F.col(f"_r.{order}").alias(order)).select(*feed.columns)
 
 
+def request_versions(feed: DataFrame) -> DataFrame:
+    """Every state that a request has had, with the time it was valid and what changed.
+
+    A copy that differs from the one before it, in order of arrival, starts a version; others only
+    confirm it. ``valid_to`` is null for the last version. The copies of a request are sorted by
+    Spark, on disk if need be, and read in order, so a request may have any number.
+    """
+    arrival = Window.partitionBy("unique_key").orderBy("received_at")
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in TEXT_COLUMNS]))
+    first = F.col("_before").isNull()
+    return (feed.withColumn("_before", F.lag(F.struct(*TEXT_COLUMNS)).over(arrival))
+            .withColumn("changed_columns", F.when(first, F.array().cast("array<string>")).otherwise(changed))
+            .where(first | (F.size("changed_columns") > 0))
+            .select("unique_key", F.row_number().over(arrival).alias("version"), F.col("received_at").alias("valid_from"),
+                    F.lead("received_at").over(arrival).alias("valid_to"), "changed_columns", *TEXT_COLUMNS))
+
+
 def event_year(created_date: Column) -> Column:
     """Year of a ``MM/dd/yyyy ...`` text: the third ``/`` field of the text
     before the first space, if exactly four digits; otherwise NULL."""

@@ -43,6 +43,11 @@ def service_request_current(spark: SparkSession, folder: str) -> DataFrame:
     return current_requests(spark, folder)
 
 
+def request_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that each request has had, so that any past day can be reported."""
+    return Q.request_versions(read_table(spark, folder, "service_requests"))
+
+
 RANKING_COLUMNS = ["created_date", "borough", "complaint_type", "incident_zip"]
 
 

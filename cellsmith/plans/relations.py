@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsmith.functions.text import strip
+from cellsmith.operators import keys as K
 from cellsmith.operators import relations as R
 from cellsmith.plans.corpus import Corpus
 
@@ -36,3 +37,19 @@ def joinable_columns(spark: SparkSession, folder: str, min_share: float = 0.5) -
             .join(columns, ["dataset", "position"]).join(other, ["other_dataset", "other_position"])
             .select("dataset", "position", "other_dataset", "other_position", "column_name", "other_column_name",
                     "n_values", "n_shared", "share", "other_is_key"))
+
+
+def composite_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest columns that together identify every record of a dataset, one row per such key.
+
+    Where a single column does, these are the key candidates. A dataset with equal records has no key.
+    """
+    parsed = Corpus(spark, folder).parsed
+    headers = parsed.headers.select("dataset", "header", F.col("n_columns").cast("int").alias("n"))
+    found = K.composite_keys(parsed.kept_records().select("dataset", "fields"),
+                             {r.dataset: r.n for r in headers.select("dataset", "n").toLocalIterator()})
+    keys = spark.createDataFrame([(dataset, list(key)) for dataset, own in found.items() for key in own],
+                                 "dataset string, positions array<int>")
+    return headers.join(keys, "dataset").select(
+        "dataset", "positions", F.transform("positions", lambda p: F.element_at("header", p)).alias("column_names"),
+        F.size("positions").alias("n_columns"))
