@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellsmith.llm.texts import text_slices
@@ -35,7 +36,7 @@ _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_HINT = re.compile(r"[0-9]{3}|@|[\[( ]at[\]) ][^\n]{1,40}?[\[( ]dot[\]) ]")
+_HINT = re.compile(r"[0-9]{3}|[0-9](?:[ ().-]{0,2}[0-9]){6}|@|[\[( ]at[\]) ][^\n]{1,40}?[\[( ]dot[\]) ]")
 _PART = re.compile(r"[A-Za-z]+|[0-9]+|.", re.DOTALL)
 _GOES_ON = re.compile(r"\w|[.-]\w|[\[( ]dot\b")
 _AROUND = 48
@@ -107,18 +108,26 @@ FEATURES = 60
 
 
 def _segments(text: str, start: int, end: int, blocked: list[tuple[int, int]]):
-    """Part boundaries of a region, and candidate spans (first, last boundary, features)."""
+    """Part boundaries of a region, and candidate spans (first, last boundary, features).
+
+    No candidate touches the ``blocked`` stretches, which are in order of their start.
+    """
     edges = [start, *(m.end() for m in _PART.finditer(text, start, end))]
     opens = [text[a].isalnum() or text[a] in "+([" for a in edges[:-1]]
     loose = [text[a:b] == "at" for a, b in zip(edges, edges[1:])]
     spans = []
+    taken, after_taken = 0, start
     for i, a in enumerate(edges[:-1]):
-        if not opens[i] or any(x <= a < y for x, y in blocked):
+        while taken < len(blocked) and blocked[taken][0] <= a:
+            after_taken = max(after_taken, blocked[taken][1])
+            taken += 1
+        if not opens[i] or a < after_taken:
             continue
+        limit = blocked[taken][0] if taken < len(blocked) else end
         digits, at, dot = 0, False, False
         for j in range(i + 1, min(i + MAX_PARTS, len(edges) - 1) + 1):
             part = text[edges[j - 1] : edges[j]]
-            if part == "\n" or any(x < edges[j] and a < y for x, y in blocked):
+            if part == "\n" or edges[j] > limit:
                 break
             digits += len(part) if "0" <= part[0] <= "9" else 0
             dot |= at and part in (".", "dot")
@@ -144,6 +153,17 @@ def _regions(text: str) -> list[tuple[int, int]]:
     return [(a, b) for a, b in out]
 
 
+def _by_region(regions: list[tuple[int, int]], spans: list[tuple[str, int, int]]) -> list[list[tuple[str, int, int]]]:
+    """The spans that touch each region."""
+    ends, out = [end for _, end in regions], [[] for _ in regions]
+    for span in spans:
+        at = bisect_right(ends, span[1])
+        while at < len(regions) and regions[at][0] < span[2]:
+            out[at].append(span)
+            at += 1
+    return out
+
+
 def _log_sum(values: list[float]) -> float:
     top = max(values)
     return top + math.log(sum(math.exp(v - top) for v in values))
@@ -198,9 +218,9 @@ def find_spans(text: str | None, weights: np.ndarray) -> list[tuple[str, int, in
     text = text or ""
     strict = strict_spans(text)
     out = [(*span, True) for span in strict]
-    for start, end in _regions(text):
-        blocked = [(a, b) for _, a, b in strict if a < end and start < b]
-        edges, spans = _segments(text, start, end, blocked)
+    regions = _regions(text)
+    for (start, end), touched in zip(regions, _by_region(regions, strict)):
+        edges, spans = _segments(text, start, end, sorted((a, b) for _, a, b in touched))
         if not spans:
             continue
         scores = weights[np.array([s[2] for s in spans])].sum(axis=1) - MARGIN
@@ -249,10 +269,9 @@ def learn_spans(df: DataFrame, text: str = "text") -> np.ndarray:
             for value in batch.column(text).to_pylist():
                 if not value:
                     continue
-                strict = strict_spans(value)
-                for start, end in _regions(value):
-                    inside = [s for s in strict if start <= s[1] and s[2] <= end]
-                    touched = [s for s in strict if s[1] < end and start < s[2]]
+                regions = _regions(value)
+                for (start, end), touched in zip(regions, _by_region(regions, strict_spans(value))):
+                    inside = [s for s in touched if start <= s[1] and s[2] <= end]
                     if len(touched) > 1 or len(touched) != len(inside):
                         continue
                     if not inside:
@@ -265,10 +284,10 @@ def learn_spans(df: DataFrame, text: str = "text") -> np.ndarray:
 
     found = df.select(text).mapInArrow(examples, "kind string, text string, a long, b long")
     # a bounded number per kind, the same for the same rows
-    taken = [found.where(F.col("kind") == kind).orderBy(F.xxhash64("text"), "a", "b").limit(TRAINING_REGIONS)
-             for kind in ("", *KINDS)]
-    rows = taken[0].unionByName(taken[1]).unionByName(taken[2]).unionByName(taken[3]).unionByName(taken[4])
-    return train([(r.text, [(r.kind, r.a, r.b)] if r.kind else []) for r in rows.collect()])
+    order = Window.partitionBy("kind").orderBy(F.xxhash64("text"), "a", "b", "text")
+    rows = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= TRAINING_REGIONS).collect()
+    rows.sort(key=lambda r: (("", *KINDS).index(r.kind), r.place))
+    return train([(r.text, [(r.kind, r.a, r.b)] if r.kind else []) for r in rows])
 
 
 def mark_spans(df: DataFrame, weights: np.ndarray, text: str = "text", out: str = "spans") -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+import time
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cellsmith.llm.private_spans import find_spans, learn_spans, luhn, mark_spans, strict_spans
+from cellsmith.llm.private_spans import (FEATURES, _regions, _segments, find_spans, learn_spans, luhn, mark_spans,
+                                          strict_spans)
 
 
 def plain(text: str) -> list[tuple[str, int, int]]:
@@ -35,6 +38,28 @@ def test_long_local_part_and_runs():
         assert strict_spans(text) == plain(text) if len(text) < 50_000 else strict_spans(text) == []
 
 
+def test_long_contact_list():
+    """A made-up list of addresses: twice the list takes about twice the time, and all are found."""
+    line = "ann.{0}@mail{0}.example.com, +1 (743) 555-{0}\n"
+    weights, times = np.zeros((FEATURES, 4)), []
+    for n in (2_000, 8_000):
+        text = "".join(line.format(1000 + i) for i in range(n))
+        start = time.process_time()
+        found = find_spans(text, weights)
+        times.append(time.process_time() - start)
+        assert sum(strict for *_, strict in found) == 2 * n
+    assert times[1] < 10 * times[0]
+
+
+def test_numbers_in_pairs():
+    """A made-up number without three digits in a row is among the candidates; a date and a time aren't."""
+    text = "call 55 51 23 45 67 now"
+    (region,) = _regions(text)
+    edges, spans = _segments(text, *region, [])
+    assert "55 51 23 45 67" in {text[edges[i] : edges[j]] for i, j, _ in spans}
+    assert _regions("at 12:30 on 24/12") == []
+
+
 def test_model_adds_looser_forms(spark, odd):
     """Made-up contact data in made-up sentences."""
     docs = spark.read.parquet(f"{odd}/documents.parquet")
