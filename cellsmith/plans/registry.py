@@ -6,11 +6,11 @@ from __future__ import annotations
 import inspect
 
 from cellsmith.plans import (approx, bootstrap, catalog, classifier, complaints, corpus, feed,
-                             loading, matching, relations, semantic, service_levels, variants, versions)
+                             loading, matching, related, relations, semantic, service_levels, variants, versions)
 from cellsmith.streaming import jobs as streams
 
 _MODULES = [corpus, catalog, semantic, complaints, feed, approx, matching, variants, bootstrap,
-            classifier, relations, service_levels, versions, loading, streams]
+            classifier, relations, service_levels, versions, loading, related, streams]
 
 
 def _is_report(fn) -> bool:
