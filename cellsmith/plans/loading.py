@@ -6,7 +6,9 @@ column of numbers into text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cellsmith.functions.text import strip
@@ -17,6 +19,8 @@ from cellsmith.sources.tables import stored
 #: Column types in the order tried; a column that fits none is a string.
 DATA_TYPES = ("bigint", "double", "timestamp")
 MIN_SHARE = 0.95
+#: Tables written at the same time, since most are too small to keep a cluster busy.
+TABLES_AT_ONCE = 16
 
 
 def _timestamp(text: Column) -> Column:
@@ -110,8 +114,12 @@ def load_datasets(spark: SparkSession, folder: str, out: str, min_share: float =
     # every table has columns of its own, so each is written by itself from its part of the records
     records = stored(parsed.kept_records().select("dataset", "record_no", "fields").sortWithinPartitions("dataset"), "kept-records")
     listed = columns.groupBy("dataset").agg(F.sort_array(F.collect_list(F.struct("position", "column_name", "data_type"))).alias("own"))
-    for row in listed.toLocalIterator():
+
+    def write(row: Row) -> None:
         names = table_columns([c.column_name for c in row.own])
         cells = [typed_value(F.element_at("fields", c.position), c.data_type).alias(name) for c, name in zip(row.own, names)]
         records.where(F.col("dataset") == row.dataset).select(*cells).write.mode("overwrite").parquet(f"{out}/tables/{row.dataset}")
+
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        list(pool.map(write, listed.toLocalIterator()))
     return columns
