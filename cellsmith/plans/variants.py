@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsmith.functions.text import collapse_spaces
@@ -21,10 +21,10 @@ def variant_clusters(spark: SparkSession, values: DataFrame) -> DataFrame:
     edges = G.one_edit_links(forms, ["field"])
     comp = G.connected_components(spark, forms, edges, ["field"])
     sized = forms.join(comp, ["field", "form"])
-    w = Window.partitionBy("field", "component")
-    best = F.min(F.struct((-F.col("form_n")).alias("k"), F.col("form").alias("f"))).over(w)
-    clusters = sized.select("field", "form", best["f"].alias("representative"),
-                            F.count(F.lit(1)).over(w).cast("int").alias("cluster_size"))
+    best = F.min(F.struct((-F.col("form_n")).alias("k"), F.col("form").alias("f")))
+    named = sized.groupBy("field", "component").agg(best["f"].alias("representative"),
+                                                    F.count("*").cast("int").alias("cluster_size"))
+    clusters = comp.join(named, ["field", "component"]).drop("component")
     return v.join(clusters, ["field", "form"]).select(
         "field", "value", F.col("n").cast("long").alias("n"), "representative", "cluster_size")
 
