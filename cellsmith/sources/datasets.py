@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cellsmith.functions.text import strip
 from cellsmith.operators.joins import sized_broadcast
 from cellsmith.sources.records import DEFAULT_CHUNK_LINES, assemble_records
+from cellsmith.sources.tables import stored
 
 
 def attach_headers(records: DataFrame) -> DataFrame:
@@ -21,13 +22,14 @@ def attach_headers(records: DataFrame) -> DataFrame:
 
     The header is record 0.  It is copied onto the small per-chunk table
     first and joined on ``(dataset, chunk)``, so the big side's join key
-    never holds more than one chunk of a file.
+    never holds more than one chunk of a file.  Where that table is small
+    enough, it is sent to every task and the records aren't shuffled.
     """
     headers = (records.where(F.col("record_no") == 0)
                .select("dataset", F.col("fields").alias("header"),
                        F.col("n_fields").alias("n_columns")))
     chunk_headers = records.select("dataset", "chunk").distinct().join(headers, "dataset")
-    return records.join(chunk_headers, ["dataset", "chunk"])
+    return records.join(sized_broadcast(stored(chunk_headers, "chunk-headers")), ["dataset", "chunk"])
 
 
 class ParsedDatasets:
