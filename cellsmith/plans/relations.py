@@ -27,8 +27,9 @@ def joinable_columns(spark: SparkSession, folder: str, min_share: float = 0.5) -
     join would find at most one record.
     """
     corpus = Corpus(spark, folder)
+    # dealt by value once; neither removing repeats nor finding a value's columns shuffles them again
     values = (corpus.value_counts().select("dataset", F.col("position").cast("int").alias("position"), strip(F.col("value")).alias("value"))
-              .where(~F.col("value").isin("", "No Data")).distinct())
+              .where(~F.col("value").isin("", "No Data")).repartition("value").distinct())
     sizes = values.groupBy("dataset", "position").agg(F.count("*").alias("n_values"))
     columns = corpus.profiles().select("dataset", "position", "column_name", "is_key")
     other = columns.select(*[F.col(c).alias(f"other_{c}") for c in columns.columns])
