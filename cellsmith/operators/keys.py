@@ -8,6 +8,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellsmith.sources.tables import stored
+
 #: Sets of columns tested per dataset in one pass over the records.
 TESTS_PER_PASS = 64
 
@@ -43,12 +45,16 @@ def composite_keys(records: DataFrame, widths: dict[str, int]) -> dict[str, list
     without records. Two records that agree in some columns rule out every key among these. So each
     pass tests only sets of columns that tell apart all pairs found so far, and each set that fails
     adds the pair that agrees in most columns. Per tested set, one such pair reaches the driver.
+
+    Records are dealt evenly once, so that a pass over a single dataset keeps all tasks busy. This
+    also finds equal records, whose datasets need no tests.
     """
     spark = records.sparkSession
-    rows = records.select("dataset", F.transform("fields", lambda v: F.xxhash64(v)).alias("own"))
+    rows = stored(records.select("dataset", F.transform("fields", lambda v: F.xxhash64(v)).alias("own"))
+                  .groupBy("dataset", "own").agg(F.count("*").alias("n")), "record-hashes")
     differences: dict[str, set[frozenset[int]]] = defaultdict(set)
     keys: dict[str, list[tuple[int, ...]]] = {dataset: [] for dataset in widths}
-    open_ = set(widths)
+    open_ = set(widths) - {r.dataset for r in rows.where("n > 1").select("dataset").distinct().toLocalIterator()}
     while open_:
         tests = []
         for dataset in sorted(open_):
@@ -66,7 +72,7 @@ def composite_keys(records: DataFrame, widths: dict[str, int]) -> dict[str, list
             break
         tested = spark.createDataFrame(tests, "dataset string, tests array<array<int>>")
         values = F.transform("test", lambda p: F.element_at("own", p))
-        pairs = (rows.join(tested, "dataset").select("dataset", "own", F.explode("tests").alias("test"))
+        pairs = (rows.join(F.broadcast(tested), "dataset").select("dataset", "own", F.explode("tests").alias("test"))
                  .groupBy("dataset", "test", F.xxhash64(values).alias("x"), F.xxhash64(F.lit(1), values).alias("y"))
                  .agg(F.count("*").alias("n"), F.min("own").alias("a"), F.max("own").alias("b")).where("n > 1"))
         differ = F.expr("filter(sequence(1, size(a)), i -> element_at(a, i) != element_at(b, i))")

@@ -9,6 +9,7 @@ from itertools import combinations, groupby
 
 import pytest
 
+from cellsmith.operators import keys
 from cellsmith.operators.requests import TEXT_COLUMNS
 from cellsmith.plans.complaints import request_history
 from cellsmith.plans.loading import load_datasets, typed_datasets
@@ -60,6 +61,12 @@ def test_composite_keys(spark, folder, datasets):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_equal_records_are_settled_without_tests(spark, monkeypatch):
+    monkeypatch.setattr(keys, "smallest_choices", lambda *_: pytest.fail("no set of columns can be a key"))
+    records = spark.createDataFrame([("a", ["1", "2"])] * 2, "dataset string, fields array<string>")
+    assert keys.composite_keys(records, {"a": 2}) == {"a": []}
+
+
 def typed(text: str, kind: str):
     text = text.strip()
     if text in ("", "No Data"):
