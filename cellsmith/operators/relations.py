@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,24 @@ from cellsmith.operators.joins import sized_broadcast
 #: Columns per list of those that hold a value. Longer lists are cut, so that no task
 #: pairs more than the square of this many columns at a time.
 LIST_COLUMNS = 1000
+#: Pairs of values that a task counts, about. More pairs make more tasks, not larger ones.
+TASK_PAIRS = 1_000_000
+
+
+def combined(rows: DataFrame, keys: Sequence[str], how: str, tasks: int) -> DataFrame:
+    """The ``sum`` or ``max`` of column n for each group, in a given number of tasks.
+
+    Rows of a group are first combined within each batch, so that frequent values are not sent one by one.
+    """
+    keys = list(keys)
+
+    def within(batches):
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(keys).aggregate([("n", how)])
+            yield from groups.select([*keys, f"n_{how}"]).rename_columns([*keys, "n"]).to_batches()
+
+    rows = rows.select(*keys, "n")
+    return rows.mapInArrow(within, rows.schema).repartition(tasks, *keys).groupBy(*keys).agg(F.expr(f"{how}(n)").alias("n"))
 
 
 def column_dependencies(records: DataFrame, counts: DataFrame) -> DataFrame:
@@ -26,15 +47,19 @@ def column_dependencies(records: DataFrame, counts: DataFrame) -> DataFrame:
     columns = counts.groupBy("dataset", "position").agg(
         F.count("*").alias("n_groups"), F.max("n").alias("commonest"), F.sum("n").alias("n_records"))
     varied = (columns.where("n_groups > 1 and n_groups < n_records").groupBy("dataset")
-              .agg(F.array_sort(F.collect_list(F.col("position").cast("int"))).alias("varied")).where(F.size("varied") > 1))
+              .agg(F.array_sort(F.collect_list(F.col("position").cast("int"))).alias("varied"), F.max("n_records").alias("n_records"))
+              .where(F.size("varied") > 1))
+    n_pairs = varied.agg(F.sum(F.col("n_records") * F.size("varied") * (F.size("varied") - 1) / 2)).first()[0] or 0
+    tasks = 1 + int(n_pairs // TASK_PAIRS)
     pairs = F.expr("""flatten(transform(varied, (a, i) -> transform(slice(varied, i + 2, size(varied)), (b, j) ->
         named_struct('a', a, 'b', b, 'x', hashes[i], 'y', hashes[i + 1 + j]))))""")
     together = (records.join(sized_broadcast(varied), "dataset")
                 .withColumn("hashes", F.transform("varied", lambda p: F.xxhash64(F.element_at("fields", p))))
-                .select("dataset", F.inline(pairs)).groupBy("dataset", "a", "b", "x", "y").agg(F.count("*").alias("n")))
+                .select("dataset", F.inline(pairs)).withColumn("n", F.lit(1).cast("long")))
+    together = combined(together, ["dataset", "a", "b", "x", "y"], "sum", tasks)
     one_way = lambda a, b, x: F.struct(F.col(a).alias("determinant"), F.col(b).alias("dependent"), F.col(x).alias("value"))
-    kept = (together.select("dataset", "n", F.inline(F.array(one_way("a", "b", "x"), one_way("b", "a", "y"))))
-            .groupBy("dataset", "determinant", "dependent", "value").agg(F.max("n").alias("n"))
+    both_ways = together.select("dataset", "n", F.inline(F.array(one_way("a", "b", "x"), one_way("b", "a", "y"))))
+    kept = (combined(both_ways, ["dataset", "determinant", "dependent", "value"], "max", 2 * tasks)
             .groupBy("dataset", "determinant", "dependent").agg(F.sum("n").alias("kept")))
     determinant = columns.select("dataset", F.col("position").cast("int").alias("determinant"), "n_groups", "n_records")
     dependent = columns.select("dataset", F.col("position").cast("int").alias("dependent"),

@@ -55,6 +55,27 @@ def test_column_dependencies(spark, folder, corpus):
     assert rows(column_dependencies(spark, folder)) == want
 
 
+def test_more_pairs_of_values_make_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(relations, "TASK_PAIRS", 100)
+    made = [[str(i % 50), str(i % 70), str(i % 10)] for i in range(400)]
+    records = spark.createDataFrame([("a", r) for r in made], "dataset string, fields array<string>")
+    counts = records.select("dataset", F.posexplode("fields").alias("position", "value")).groupBy(
+        "dataset", (F.col("position") + 1).alias("position"), "value").agg(F.count("*").alias("n"))
+    found = relations.column_dependencies(records, counts)
+    want = {}
+    for a in range(3):
+        for b in {0, 1, 2} - {a}:
+            groups = defaultdict(Counter)
+            for r in made:
+                groups[r[a]][r[b]] += 1
+            want[a + 1, b + 1] = len(made) - sum(max(g.values()) for g in groups.values())
+    assert {(r.determinant, r.dependent): r.n_exceptions for r in found.collect()} == want
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert ", 13), REPARTITION_BY_NUM" in plan and ", 26), REPARTITION_BY_NUM" in plan
+
+
 @pytest.mark.parametrize("list_columns", [1000, 2])
 def test_joinable_columns(spark, folder, corpus, monkeypatch, list_columns):
     """Also when values stand in more columns than one list takes."""
