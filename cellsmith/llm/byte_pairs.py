@@ -14,7 +14,7 @@ import heapq
 import os
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,10 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: New words, and bytes of text, after which merges are replayed and ids returned.
-NEW_WORDS = 250_000
-TEXT_BYTES = 32 << 20
+NEW_WORDS = 125_000
+TEXT_BYTES = 16 << 20
+#: Places in words whose pairs are looked up at once.
+PLACES = 1 << 18
 #: Words whose ids a task remembers; beyond it the memory starts anew.
 KEPT_WORDS = 500_000
 
@@ -52,7 +54,7 @@ class Vocabulary:
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id that each pair merges into, or -1."""
-        keys = (left << _SHIFT) | right
+        keys = (left.astype(np.int64) << _SHIFT) | right
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == keys, self.pair_ids[at], -1)
 
@@ -101,16 +103,16 @@ def _distinct(parts: list[np.ndarray]) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
 
 
-def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> list[tuple[int, ...]]:
-    """The ids of every word, by applying each merge to all words at once in rank order."""
+def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words in a row, and how many each word has, by applying each merge to all words at once in rank order."""
     if not words:
-        return []
+        return np.zeros(0, np.int32), np.zeros(0, np.int64)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    owner = np.repeat(np.arange(len(words)), lengths)
-    ids = vocabulary.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+    owner = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+    ids = vocabulary.byte_ids[np.frombuffer(b"".join(words), np.uint8)].astype(np.int32)
     size = len(ids)
-    after = np.arange(1, size + 1)
-    before = np.arange(-1, size - 1)
+    after = np.arange(1, size + 1, dtype=np.int32)
+    before = np.arange(-1, size - 1, dtype=np.int32)
     last = np.append(owner[1:] != owner[:-1], True)
     after[last] = -1
     before[np.append(True, last[:-1])] = -1
@@ -123,7 +125,7 @@ def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> list[tuple[int,
     def add(left: np.ndarray, current: int) -> None:
         """Index the pairs that start at these positions by the merge that applies."""
         merged = vocabulary.merged(ids[left], ids[after[left]])
-        left, merged = left[merged >= 0], merged[merged >= 0]
+        left, merged = left[merged >= 0].astype(np.int32), merged[merged >= 0]
         if not len(left):
             return
         if (early := merged < current).any():  # this word's merges can't wait for their turn
@@ -137,7 +139,8 @@ def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> list[tuple[int,
                 heapq.heappush(order, rank)
             index[rank].append(at)
 
-    add(np.flatnonzero(after >= 0), -1)
+    for part in np.array_split(np.flatnonzero(after >= 0), 1 + size // PLACES):
+        add(part, -1)
     while order:
         rank = heapq.heappop(order)
         at = _distinct(index.pop(rank))
@@ -165,12 +168,14 @@ def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> list[tuple[int,
         precedes = before[at] >= 0
         add(_distinct([before[at[precedes]], at[follows]]), rank)
 
-    kept = ids[alive].tolist()
-    ends = np.cumsum(np.bincount(owner[alive], minlength=len(words))).tolist()
-    out = [tuple(kept[a:b]) for a, b in zip([0, *ends], ends)]
-    for i in odd:
-        out[i] = tuple(_merge_alone(words[i], vocabulary))
-    return out
+    kept, counts = ids[alive], np.bincount(owner[alive], minlength=len(words))
+    ends = np.cumsum(counts)
+    parts, done = [], 0
+    for i in sorted(odd):
+        alone = np.array(_merge_alone(words[i], vocabulary), np.int32)
+        parts += [kept[done : ends[i] - counts[i]], alone]
+        done, counts[i] = ends[i], len(alone)
+    return np.concatenate([*parts, kept[done:]]), counts
 
 
 class Encoder:
@@ -183,8 +188,7 @@ class Encoder:
 
     def forget(self) -> None:
         """Start with no words."""
-        self.numbers: dict[str, int] = defaultdict()
-        self.numbers.default_factory = self.numbers.__len__  # a new word gets the next number
+        self.numbers: dict[str, int] = defaultdict(count().__next__)  # a new word gets the next number
         self.ids = np.zeros(0, np.int32)
         self.ends = np.zeros(1, np.int64)
 
@@ -201,17 +205,17 @@ class Encoder:
     def merge(self) -> None:
         """Find the ids of all new words."""
         words = [word.encode() for word in islice(self.numbers, len(self.ends) - 1, None)]
-        found = replay_merges(words, self.vocabulary)
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.concatenate([self.ids, *found], dtype=np.int32, casting="unsafe")
-        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(lengths))
+        found, counts = replay_merges(words, self.vocabulary)
+        self.ids = np.concatenate([self.ids, found])
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(counts))
 
     def put_together(self, words: np.ndarray, counts: np.ndarray) -> pa.ListArray:
         """The ids of texts, given by their words' numbers."""
         start = self.ends[words]
         lengths = self.ends[words + 1] - start
         end = np.cumsum(lengths)
-        at = np.repeat(start - end + lengths, lengths) + np.arange(lengths.sum())
+        at = np.repeat((start - end + lengths).astype(np.int32), lengths)
+        at += np.arange(len(at), dtype=np.int32)
         offsets = np.append(0, end)[np.append(0, np.cumsum(counts))]
         return pa.ListArray.from_arrays(offsets.astype(np.int32), self.ids[at])
 

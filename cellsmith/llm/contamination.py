@@ -148,7 +148,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     benchmark = benchmark.where(F.col(item_text).isNotNull()).select(
         F.col(item_id).cast("long").alias("item_id"), F.col(item_text).alias("text"))
-    out = spark.createDataFrame([], "doc_id long, item_id long, score double")
+    out = spark.sql("SELECT 0L AS doc_id, 0L AS item_id, 0D AS score WHERE false")
     blocks = -(-benchmark.count() // BLOCK_ITEMS)
     for block in range(blocks):
         own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)

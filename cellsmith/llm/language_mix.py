@@ -20,6 +20,8 @@ from cellsmith.sources.tables import read_table
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 15
+#: Bytes of text whose mixtures are inferred at once; each byte takes about 40 in memory.
+INFERRED_BYTES = 1 << 20
 
 
 @lru_cache(maxsize=1)
@@ -136,7 +138,7 @@ def identify(df: DataFrame, names: list[str], table: np.ndarray, text: str = "te
                            T.StructField("lang_shares", T.MapType(T.StringType(), T.DoubleType()))])
 
     def run(batches):
-        for batch in text_slices(batches, text):
+        for batch in text_slices(batches, text, INFERRED_BYTES):
             shares = infer_mixture(batch.column(text).to_pylist(), table)
             top = shares.argmax(axis=1) if names else np.zeros(len(shares), int)
             best = shares.max(axis=1) if names else np.zeros(len(shares))

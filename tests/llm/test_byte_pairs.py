@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import os
+import tracemalloc
 
 import pytest
 import tiktoken
@@ -55,6 +57,24 @@ def test_any_merge_order(merges, text):
     assert got == [library.encode_ordinary(text)]
 
 
+def test_memory_of_many_words(vocabulary):
+    """Made-up words, each used once: merging them takes little memory, and forgotten words take none."""
+    text = " ".join("".join(chr(97 + i // 26**k % 26) for k in range(4)) + "ing" for i in range(100_000))
+    gc.collect()
+    gc.disable()
+    tracemalloc.start()
+    try:
+        encoder = Encoder(vocabulary)
+        encoder.encode([text])
+        encoder.forget()
+        kept, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        gc.enable()
+    assert kept < 1 << 20
+    assert most < 64 << 20
+
+
 def test_empty_table_and_digests(spark, vocabulary, sf0001):
     empty = spark.createDataFrame([], "id int, text string")
     assert encode(empty, vocabulary).count() == 0
